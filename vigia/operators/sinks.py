@@ -71,7 +71,13 @@ def replace_window(df: DataFrame, path: str, date_col: str, start, end) -> DataF
         df.write.mode("overwrite").partitionBy(date_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(path).select(*df.columns)
+    return read_partitioned(spark, path, df.schema)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Reads a partitioned folder back with the original column order and types."""
+    back = spark.read.parquet(path)
+    return back.select(*[as_col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _clear_partitions(spark: SparkSession, path: str, date_col: str, first: dt.date, last: dt.date) -> None:
@@ -106,7 +112,8 @@ def upsert(target: DataFrame, updates: DataFrame, key, path: str) -> DataFrame:
 def write_by_group(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> DataFrame:
     """Routes rows to one folder per value of ``by`` (the column leaves the files), overwriting."""
     df.write.mode("overwrite").partitionBy(*by).format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    back = df.sparkSession.read.format(fmt).load(path)
+    return back.select(*[as_col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
 
 
 def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str],
@@ -122,27 +129,43 @@ def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str], sort_
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """CSV with a header line; NULL written as nothing, '' as a quoted empty string."""
+    """CSV with a header line; NULL written as an empty field, '' as a quoted empty string.
+
+    Leading and trailing spaces are kept, timestamps carry microseconds and offset.
+    """
     (
         df.write.mode("overwrite")
         .option("header", "true")
         .option("sep", sep)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
 
 
+# Placeholder the reader gives a quoted empty field, so it differs from NULL.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
-    """Reads CSV written by ``write_csv`` back with a declared schema."""
-    return (
+    """Reads CSV written by ``write_csv`` back with a declared schema; '' and NULL stay apart."""
+    raw = (
         spark.read.option("header", "true")
         .option("sep", sep)
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)
     )
+    return raw.select(
+        *[F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+          if f.dataType.simpleString() == "string" else F.col(f.name) for f in raw.schema.fields]
+    )
