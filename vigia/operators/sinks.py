@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.cols import as_col
 from vigia.functions.dates import as_date, lit_date
+from vigia.session import path_exists
 
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -42,13 +43,6 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite", comment: str
         df.sparkSession.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = '{text}')")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def replace_window(df: DataFrame, path: str, date_col: str, start, end) -> DataFrame:
     """Idempotently replaces the dates ``start..end`` of a date-partitioned history.
 
@@ -66,7 +60,7 @@ def replace_window(df: DataFrame, path: str, date_col: str, start, end) -> DataF
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        if _path_exists(spark, path):
+        if path_exists(spark, path):
             _clear_partitions(spark, path, date_col, first, last)
         df.write.mode("overwrite").partitionBy(date_col).parquet(path)
     finally:

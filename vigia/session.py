@@ -81,3 +81,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materializes ``df`` to the shared checkpoint folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs_status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its (possibly remote) file system."""
+    return _fs_status(spark, path) is not None
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """(folder, file-name filter) to stream a table stored as a folder or as one file."""
+    status = _fs_status(spark, path)
+    if status is not None and status.isDirectory():
+        return path, None
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return folder or "/", name
