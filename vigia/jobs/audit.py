@@ -188,10 +188,11 @@ SELECT 'id_only' AS side, * FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a)"""
 def audit_param_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit audit once per row of the parameter table, stacked under ``param_id``.
 
-    The parameter table is small and fixed, so it is broadcast; each log row is
-    paired only with the parameter rows whose window holds its date (a range
-    condition on a broadcast side), then matched by name against a watch-list
-    built per parameter row (company and prefixes).
+    The parameter table is small and fixed: each row's window becomes its list
+    of days, broadcast and equi-joined to the log on the event date, so every
+    log row meets only the parameter rows whose window holds it. Hits are then
+    matched by (param_id, name) against a watch-list built per parameter row
+    (company and prefixes), also broadcast. One plan reads the log once.
     """
     params = read_table(spark, data_dir, "audit_params").select(
         "param_id", "company", "start_date", "end_date", "prefixes"
@@ -206,11 +207,11 @@ def audit_param_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("param_id", F.upper("nome").alias("_k"))
         .where(F.col("_k").isNotNull())
     )
+    days = p.where(F.col("start_date") <= F.col("end_date")).select(
+        "param_id", F.explode(F.sequence("start_date", "end_date")).alias("event_date")
+    )
     log = logplan.conform_log(_log(spark, data_dir))
-    windows = p.select("param_id", "start_date", "end_date").where(F.col("start_date") <= F.col("end_date"))
-    in_param = log.join(
-        windows, (F.col("event_date") >= F.col("start_date")) & (F.col("event_date") <= F.col("end_date"))
-    ).withColumn("_k", F.upper("subject_name"))
+    in_param = log.join(bounded_broadcast(days), "event_date").withColumn("_k", F.upper("subject_name"))
     hits = in_param.join(bounded_broadcast(per_param_wl), ["param_id", "_k"], "inner")
     from vigia.plans.log import GOLD_COLUMNS
 

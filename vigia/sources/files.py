@@ -1,0 +1,91 @@
+"""File and table readers: CSV, Parquet, JSON, XML, catalog tables, listings,
+run-time path lists, literal tables, generated rows and lineage columns.
+
+All are thin uses of ``spark.read`` with the options a landing zone needs:
+all-text CSV by default (ids keep leading zeros), declared schemas for JSON
+and XML, and extension-based dispatch for a landing folder.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_csv(spark: SparkSession, path: str | Sequence[str], header: bool = True, infer: bool = False,
+             sep: str = ",", schema: str | None = None) -> DataFrame:
+    """CSV scan; every column is text unless ``infer`` or a ``schema`` is given."""
+    reader = spark.read.option("header", str(header).lower()).option("sep", sep).option("multiLine", "true")
+    if schema:
+        reader = reader.schema(schema)
+    else:
+        reader = reader.option("inferSchema", str(infer).lower())
+    return reader.csv(path)
+
+
+def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Parquet file or folder scan (filters and projections reach the scan)."""
+    return spark.read.parquet(*([path] if isinstance(path, str) else path))
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Catalog table scan."""
+    return spark.table(name)
+
+
+def read_json(spark: SparkSession, path: str | Sequence[str], schema: str) -> DataFrame:
+    """JSON-lines scan with a declared schema; malformed lines land in ``_corrupt_record``."""
+    full = schema if "_corrupt_record" in schema else schema + ", _corrupt_record string"
+    return spark.read.schema(full).option("mode", "PERMISSIVE").option(
+        "columnNameOfCorruptRecord", "_corrupt_record"
+    ).json(path)
+
+
+def read_xml(spark: SparkSession, path: str | Sequence[str], row_tag: str, schema: str) -> DataFrame:
+    """XML scan, one row per ``row_tag`` element, with a declared schema."""
+    return spark.read.format("xml").option("rowTag", row_tag).schema(schema).load(path)
+
+
+def list_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    """Directory listing as a table (path, modificationTime, length) — contents are not read."""
+    return (
+        spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+        .load(path).select("path", "modificationTime", "length")
+    )
+
+
+def dynamic_input(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet", **options) -> DataFrame:
+    """Reads a run-time list of paths as one table (each path once)."""
+    unique = list(dict.fromkeys(paths))
+    return spark.read.format(fmt).options(**options).load(unique)
+
+
+def read_landing(spark: SparkSession, path: str, sheet: str | None = None, **options) -> DataFrame:
+    """Picks the reader by extension: csv, parquet, xlsx; anything else is an error."""
+    ext = path.rsplit(".", 1)[-1].lower() if "." in path.rsplit("/", 1)[-1] else ""
+    if ext == "csv":
+        return read_csv(spark, path, **options)
+    if ext == "parquet":
+        return read_parquet(spark, path)
+    if ext == "xlsx":
+        from vigia.sources.workbook import read_workbooks
+
+        return read_workbooks(spark, path, sheet)
+    raise ValueError(f"unsupported landing file extension {ext!r}: {path}")
+
+
+def inline_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A literal table (small, declared in code)."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def generate_rows(spark: SparkSession, start: int, stop: int, step: int = 1, name: str = "id") -> DataFrame:
+    """Rows start, start+step, ... below stop, generated on executors."""
+    return spark.range(start, stop, step).withColumnRenamed("id", name)
+
+
+def generate_per_row(df: DataFrame, start: str, stop: str, name: str = "value", step: int = 1) -> DataFrame:
+    """For each input row, one row per value from column ``start`` to ``stop`` (inclusive)."""
+    return df.withColumn(name, F.explode(F.sequence(F.col(start), F.col(stop), F.lit(step))))
