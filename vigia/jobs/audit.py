@@ -248,7 +248,9 @@ def repeated_lookups(spark: SparkSession, data_dir: str, start=AUDIT_START, end=
 
 
 REPEATED_LOOKUPS_SQL = f"""WITH {PARSED_LOG_CTE}, {WATCHLIST_CTE},
-ranked AS (SELECT *, row_number() OVER (PARTITION BY lookup_key ORDER BY seq, loaded_at, file) AS rk FROM parsed)
+ranked AS (SELECT *, row_number() OVER (PARTITION BY lookup_key ORDER BY seq, loaded_at, file, actor NULLS FIRST,
+  actor_name NULLS FIRST, subject_name NULLS FIRST, subject_id NULLS FIRST, date_text NULLS FIRST,
+  time_text NULLS FIRST, note NULLS FIRST, loaded_by NULLS FIRST, active NULLS FIRST) AS rk FROM parsed)
 SELECT seq, actor, actor_name, subject_name, subject_id, replace(date_text, '/', '-') AS date_text, time_text, note,
        file, loaded_at, loaded_by, active, event_date, lookup_key
 FROM ranked r
@@ -266,7 +268,8 @@ def first_lookup_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FIRST_LOOKUP_PER_KEY_SQL = f"""WITH {PARSED_LOG_CTE}
 SELECT {LOG_COLS_SQL}, lookup_key FROM parsed
-QUALIFY row_number() OVER (PARTITION BY lookup_key ORDER BY seq, loaded_at, file,
+QUALIFY row_number() OVER (PARTITION BY lookup_key ORDER BY seq, loaded_at, file, actor NULLS FIRST,
+  actor_name NULLS FIRST, subject_name NULLS FIRST, subject_id NULLS FIRST, date_text NULLS FIRST,
   time_text NULLS FIRST, note NULLS FIRST, loaded_by NULLS FIRST, active NULLS FIRST) = 1"""
 
 
@@ -328,7 +331,9 @@ def repeats_within_days(spark: SparkSession, data_dir: str, start=AUDIT_START, e
 REPEATS_WITHIN_DAYS_SQL = f"""WITH {PARSED_LOG_CTE},
 r AS (SELECT *, lag(event_date) OVER (PARTITION BY coalesce(actor, ''), coalesce(actor_name, ''),
         coalesce(subject_name, ''), coalesce(subject_id, '')
-        ORDER BY event_date, time_text NULLS FIRST, seq, loaded_at, file) AS prev_date
+        ORDER BY event_date, time_text NULLS FIRST, seq, loaded_at, file, actor NULLS FIRST, actor_name NULLS FIRST,
+          subject_name NULLS FIRST, subject_id NULLS FIRST, date_text NULLS FIRST, note NULLS FIRST,
+          loaded_by NULLS FIRST, active NULLS FIRST, lookup_key) AS prev_date
       FROM parsed WHERE event_date IS NOT NULL)
 SELECT seq, actor, actor_name, subject_name, subject_id, replace(date_text, '/', '-') AS date_text, time_text, note,
        file, loaded_at, loaded_by, active, event_date, lookup_key,
