@@ -45,11 +45,18 @@ def bipartite_components(edges: DataFrame, left: str, right: str, left_nodes: Da
     nodes. Returns (left labels, right labels) as (node, label) frames.
     Independent of processing order: the label is a minimum.
     """
-    e = edges.select(F.col(left).alias("_a"), F.col(right).alias("_b")).distinct()
+    e = cut_lineage(edges.select(F.col(left).alias("_a"), F.col(right).alias("_b")).distinct())
     nodes = e.select("_a")
     if left_nodes is not None:
         nodes = nodes.unionByName(left_nodes.select(F.col(left).alias("_a")))
-    labels = nodes.distinct().withColumn("_label", F.col("_a"))
+    # Start from one propagation round: each left node takes the smallest left
+    # node sharing a right node with it.
+    first = e.join(e.groupBy("_b").agg(F.min("_a").alias("_label")), "_b").groupBy("_a").agg(
+        F.min("_label").alias("_label")
+    )
+    labels = nodes.distinct().join(first, "_a", "left").select(
+        "_a", F.coalesce("_label", "_a").alias("_label")
+    )
 
     def step(la: DataFrame) -> DataFrame:
         lb = e.join(la, "_a").groupBy("_b").agg(F.min("_label").alias("_label"))

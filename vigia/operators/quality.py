@@ -34,36 +34,89 @@ def _render(field: T.StructField, agg: Column, session_tz: str) -> Column:
     return agg.cast("string")
 
 
+_LONG_OFFSET = 9223372036854775808  # 2**63: shifts signed 64-bit integers to non-negative
+
+
+def _sortable(field: T.StructField, c: Column, session_tz: str):
+    """(encoding, decoding) of a column as text whose order matches the type's order.
+
+    Integers are shifted to non-negative and zero-padded, timestamps and dates use
+    their ISO text (UTC), strings are themselves. Other types return None.
+    """
+    dt = field.dataType
+    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        enc = F.lpad((c.cast("decimal(20,0)") + F.lit(str(_LONG_OFFSET)).cast("decimal(20,0)")).cast("string"), 20, "0")
+        return enc, lambda e: (e.cast("decimal(20,0)") - F.lit(str(_LONG_OFFSET)).cast("decimal(20,0)")).cast(
+            "decimal(20,0)").cast("string")
+    if isinstance(dt, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return _render(field, c, session_tz), lambda e: e
+    if isinstance(dt, T.StringType):
+        return c, lambda e: e
+    return None
+
+
 def profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per column: rows, distinct non-NULL values, NULLs, min and max rendered as text.
 
     Min and max are taken in the column's own type (strings by code point);
-    timestamps render as ``yyyy-MM-dd HH:mm:ss.ffffff`` in UTC. One aggregate.
+    timestamps render as ``yyyy-MM-dd HH:mm:ss.ffffff`` in UTC. One scan: every
+    row becomes (column, value) pairs encoded so text order is type order,
+    pairs are counted with map-side combining, then reduced per column.
+    Columns of other types (floating, decimal, nested) use a plain aggregate.
     """
     tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
     fields = [f for f in df.schema.fields if cols is None or f.name in cols]
-    exprs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = as_col(f.name)
-        exprs += [
-            F.count_distinct(c).alias(f"d{i}"),
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            _render(f, F.min(c), tz).alias(f"lo{i}"),
-            _render(f, F.max(c), tz).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*exprs)
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col("_rows").cast("bigint").alias("rows"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-            F.col(f"n{i}").cast("bigint").alias("nulls"),
-            F.col(f"lo{i}").alias("min_value"),
-            F.col(f"hi{i}").alias("max_value"),
+    codable = [(f, _sortable(f, as_col(f.name), tz)) for f in fields]
+    encoded = [(f, cd) for f, cd in codable if cd is not None]
+    others = [f for f, cd in codable if cd is None]
+    parts = []
+    if encoded:
+        pairs = df.select(
+            F.explode(F.array(*[
+                F.struct(F.lit(i).alias("c"), cd[0].alias("v")) for i, (f, cd) in enumerate(encoded)
+            ])).alias("p")
+        ).select("p.c", "p.v")
+        counted = pairs.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+        per_col = counted.groupBy("c").agg(
+            F.sum("n").alias("rows"),
+            F.count("v").alias("distinct_values"),
+            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.min("v").alias("lo"),
+            F.max("v").alias("hi"),
         )
-        for i, f in enumerate(fields)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+        decode_lo = F.lit(None).cast("string")
+        decode_hi = F.lit(None).cast("string")
+        name = F.lit(None).cast("string")
+        for i, (f, cd) in enumerate(encoded):
+            hit = F.col("c") == i
+            name = F.when(hit, F.lit(f.name)).otherwise(name)
+            decode_lo = F.when(hit, cd[1](F.col("lo"))).otherwise(decode_lo)
+            decode_hi = F.when(hit, cd[1](F.col("hi"))).otherwise(decode_hi)
+        parts.append(per_col.select(
+            name.alias("column_name"), F.col("rows").cast("bigint"), F.col("distinct_values").cast("bigint"),
+            F.col("nulls").cast("bigint"), decode_lo.alias("min_value"), decode_hi.alias("max_value"),
+        ))
+    if others:
+        exprs = [F.count(F.lit(1)).alias("_rows")]
+        for i, f in enumerate(others):
+            c = as_col(f.name)
+            exprs += [
+                F.count_distinct(c).alias(f"d{i}"), F.count_if(c.isNull()).alias(f"n{i}"),
+                _render(f, F.min(c), tz).alias(f"lo{i}"), _render(f, F.max(c), tz).alias(f"hi{i}"),
+            ]
+        rows = [
+            F.struct(
+                F.lit(f.name).alias("column_name"), F.col("_rows").cast("bigint").alias("rows"),
+                F.col(f"d{i}").cast("bigint").alias("distinct_values"), F.col(f"n{i}").cast("bigint").alias("nulls"),
+                F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"),
+            )
+            for i, f in enumerate(others)
+        ]
+        parts.append(df.agg(*exprs).select(F.inline(F.array(*rows))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def expect(df: DataFrame, rules: Sequence[tuple[str, str, str, Column | None]]) -> DataFrame:

@@ -77,10 +77,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materializes ``df`` to the shared checkpoint folder (survives executor loss)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materializes ``df`` as a Parquet table in the shared checkpoint folder and reads it back.
+
+    The plan runs once (a reliable RDD checkpoint would compute it twice), the
+    copy survives executor loss, and the read-back plan starts from the files.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _fs_status(spark: SparkSession, path: str):
