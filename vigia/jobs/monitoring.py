@@ -25,7 +25,7 @@ from vigia.jobs.params import AUDIT_END, AUDIT_START, REPORT_ROOT, REPORT_TITLE
 from vigia.jobs.sql_common import LOG_COLS_SQL, PARSED_LOG_CTE, WATCHLIST_CTE, conformed_cte
 from vigia.operators.aggregate import count_where, exact_median, frequency
 from vigia.operators.quality import expect, one_row, profile
-from vigia.operators.windows import record_id
+from vigia.operators.windows import global_tile, record_id
 from vigia.plans import log as logplan
 from vigia.plans import watchlist as wl
 from vigia.session import bounded_broadcast, read_table
@@ -158,13 +158,15 @@ FROM t"""
 
 
 def actor_volume_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actors split into four equal-count buckets by look-up volume (the ordered pass runs
-    over one row per actor, not over the log)."""
+    """Actors split into four equal-count buckets by look-up volume (most active first).
+
+    Ranks come from range partitioning with per-partition offsets, so no
+    single task orders all actors.
+    """
     counts = logplan.typed_log(_log(spark, data_dir)).where(F.col("actor").isNotNull()).groupBy("actor").agg(
         F.count(F.lit(1)).alias("lookups")
     )
-    w = Window.orderBy(F.col("lookups").desc(), F.col("actor").asc())
-    return counts.withColumn("quartile", F.ntile(4).over(w).cast("int"))
+    return global_tile(counts, 4, [F.col("lookups").desc(), F.col("actor").asc()], "quartile")
 
 
 ACTOR_VOLUME_QUARTILES_SQL = """WITH c AS (SELECT actor, count(*) AS lookups FROM lookup_log WHERE actor IS NOT NULL GROUP BY actor)

@@ -119,11 +119,28 @@ def multi_row_formula(df: DataFrame, name: str, expr, by: Sequence[str], order_b
 
 
 def tile(df: DataFrame, n: int, order_by: Sequence[Column], by: Sequence[str] = (), name: str = "tile") -> DataFrame:
-    """Equal-count buckets 1..n (the first ``count mod n`` buckets get one more)."""
+    """Equal-count buckets 1..n within groups (the first ``count mod n`` buckets get one more)."""
     w = Window.partitionBy(*[as_col(c) for c in by]).orderBy(*order_by)
     return df.withColumn(name, F.ntile(n).over(w))
 
 
+def global_tile(df: DataFrame, n: int, order_by: Sequence[Column], name: str = "tile") -> DataFrame:
+    """Equal-count buckets 1..n over the whole frame, without a single-task window.
+
+    Each row's global rank comes from ``record_id``; with ``total`` rows the
+    first ``total mod n`` buckets hold ``total div n + 1`` rows, the others
+    ``total div n`` (the usual tile rule).
+    """
+    ranked = record_id(df, order_by, start=1, name="_rank")
+    total = ranked.select(F.count(F.lit(1))).scalar()
+    size = F.floor(total / n)
+    rem = total - size * n
+    big = rem * (size + 1)
+    r = F.col("_rank")
+    bucket = F.when(r <= big, F.ceil(r / (size + 1))).otherwise(rem + F.ceil((r - big) / size))
+    return ranked.withColumn(name, bucket.cast("int")).drop("_rank")
+
+
 def record_id(df: DataFrame, order_by: Sequence[Column], start: int = 1, name: str = "record_id") -> DataFrame:
     """Gap-free sequential ids in a global order, without a single-task window.
 
