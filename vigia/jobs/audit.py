@@ -201,8 +201,16 @@ def audit_param_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     p = bounded_broadcast(params)
     from vigia.functions.text import prefix_flag_array
 
+    # Company scope as an equi-join key: a parameter row without company matches
+    # every roster row through the (all, '') key each roster row also carries.
+    scoped = p.withColumn("_scope", F.struct(F.col("company").isNull().alias("all"),
+                                             F.coalesce("company", F.lit("")).alias("name")))
+    keyed = roster.withColumn("_scope", F.explode(F.array(
+        F.struct(F.lit(True).alias("all"), F.lit("").alias("name")),
+        F.struct(F.lit(False).alias("all"), F.col("empresa").alias("name")),
+    )))
     per_param_wl = (
-        roster.join(p, F.col("company").isNull() | (F.col("empresa") == F.col("company")), "inner")
+        keyed.join(scoped, "_scope", "inner")
         .where(prefix_flag_array("cargo", "prefixes") & wl.not_terminated("status_igi"))
         .select("param_id", F.upper("nome").alias("_k"))
         .where(F.col("_k").isNotNull())

@@ -124,16 +124,25 @@ def exact_median(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Exact median (mean of the two middle values for an even count) of non-NULL values.
 
     Works from counts per distinct value: copies collapse map-side, and the
-    ordered pass runs over distinct values per group only.
+    ordered pass runs over distinct values per group only. Without groups the
+    cumulative counts come from range partitions and their offsets, so no
+    single task orders all values.
     """
+    from vigia.operators.windows import global_cumsum
+
     keys = [as_col(b) for b in by]
     hist = df.where(as_col(col).isNotNull()).groupBy(*keys, as_col(col).alias("_v")).agg(
         F.count(F.lit(1)).alias("_c")
     )
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("_cum", F.sum("_c").over(w)).withColumn(
-        "_tot", F.sum("_c").over(Window.partitionBy(*keys))
-    )
+    if by:
+        w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cum = hist.withColumn("_cum", F.sum("_c").over(w)).withColumn(
+            "_tot", F.sum("_c").over(Window.partitionBy(*keys))
+        )
+    else:
+        cum = global_cumsum(hist, [F.col("_v")], "_c", "_cum").withColumn(
+            "_tot", hist.select(F.sum("_c")).scalar()
+        )
     lo = F.floor((F.col("_tot") - 1) / 2) + 1
     hi = F.floor(F.col("_tot") / 2) + 1
 
@@ -145,7 +154,8 @@ def exact_median(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
         F.when(covers(lo), F.col("_v")).alias("_lo"),
         F.when(covers(hi), F.col("_v")).alias("_hi"),
     )
-    return picked.groupBy(*by).agg(((F.max("_lo") + F.max("_hi")) / 2).cast("double").alias("median"))
+    grouped = picked.groupBy(*by) if by else picked.groupBy()
+    return grouped.agg(((F.max("_lo") + F.max("_hi")) / 2).cast("double").alias("median"))
 
 
 def price_index(prices: DataFrame, by: str, item: str, period: str, price: str, quantity: str,

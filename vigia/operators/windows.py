@@ -169,6 +169,28 @@ def record_id(df: DataFrame, order_by: Sequence[Column], start: int = 1, name: s
     )
 
 
+def global_cumsum(df: DataFrame, order_by: Sequence[Column], weight: str, name: str = "cumulative") -> DataFrame:
+    """Running sum of ``weight`` in a global order, without a single-task window.
+
+    Rows are range-partitioned on ``order_by`` and materialized; a window runs
+    inside each range partition only, and per-partition totals give the offsets
+    (one small aggregate, broadcast).
+    """
+    staged = cut_lineage(df.repartitionByRange(*order_by).withColumn("_part", F.spark_partition_id()))
+    w = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = staged.withColumn("_local", F.sum(weight).over(w))
+    sizes = staged.groupBy("_part").agg(F.sum(weight).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    return (
+        local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+        .withColumn(name, F.col("_offset") + F.col("_local"))
+        .drop("_part", "_local", "_offset")
+    )
+
+
 def unique_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
     """First row per key; any row per key when order does not matter."""
     if not order_by:
