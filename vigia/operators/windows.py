@@ -50,8 +50,12 @@ def later_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
     rest = _others(df, list(keys) + list(order_by))
     counted = df.groupBy(*[as_col(c) for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
     packed = F.struct(*[as_col(c) for c in list(order_by) + rest])
-    firsts = counted.groupBy(*[as_col(k) for k in keys]).agg(F.min(packed).alias("_first"))
-    joined = counted.join(firsts, list(keys), "inner")
+    firsts = counted.groupBy(*[as_col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(
+        F.min(packed).alias("_first")
+    )
+    # NULL keys form a group of their own, so the join back is NULL-safe.
+    cond = [as_col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    joined = counted.join(firsts, cond, "inner")
     is_first = packed.eqNullSafe(F.col("_first"))
     mult = F.col("_n") - F.when(is_first, 1).otherwise(0)
     return (
