@@ -149,3 +149,11 @@ SELECT "check", CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FRO
   SELECT 'join_consistent', abs(m.n - s.rows) FROM m, s UNION ALL
   SELECT 'key_consistent', kc FROM s UNION ALL
   SELECT 'seq_unique', rows - ds FROM s)"""
+
+
+THRESHOLD_ALERT_SQL = f"""WITH s AS ({ALERT_SUMMARY_SQL})
+SELECT CASE WHEN CAST(hits AS DOUBLE) > 0 THEN 'TRIGGERED' ELSE 'OK' END AS state, CAST(hits AS DOUBLE) AS metric_value,
+  CASE WHEN CAST(hits AS DOUBLE) > 0 THEN CAST(hits AS VARCHAR) || ' consulta(s) de CPF de executivos por '
+    || CAST(distinct_users AS VARCHAR) || ' usuario(s), ' || CAST(distinct_ids AS VARCHAR)
+    || ' CPF(s) distintos. Relatorio: ' || report_path END AS message
+FROM s"""

@@ -155,3 +155,17 @@ CHECK_DERIVED_KEY_SQL = """SELECT CAST(count(*) AS BIGINT) AS rows,
     || coalesce(subject_name, '') || coalesce(subject_id, '') || coalesce(replace(date_text, '-', '/'), '')) = 0
     AS passed
 FROM legacy_export"""
+
+RECONCILE_LEGACY_SQL = f"""WITH rc AS ({COMPARE_ROW_COUNTS_SQL}), cc AS ({COMPARE_COLUMNS_SQL}),
+ct AS ({COMPARE_TYPES_SQL}), cn AS ({COMPARE_NULL_COUNTS_SQL}), cm AS ({COMPARE_NUMERIC_SQL}), ck AS ({COMPARE_KEYS_SQL}),
+checks AS (
+  SELECT 'row_count' AS "check", CASE WHEN (SELECT passed FROM rc) THEN 0 ELSE 1 END AS failures UNION ALL
+  SELECT 'schema', (SELECT count(*) FILTER (WHERE NOT passed) FROM cc) UNION ALL
+  SELECT 'data_types', (SELECT count(*) FILTER (WHERE NOT passed) FROM ct) UNION ALL
+  SELECT 'null_counts', (SELECT count(*) FILTER (WHERE NOT passed) FROM cn) UNION ALL
+  SELECT 'numeric_aggregations', (SELECT count(*) FILTER (WHERE NOT passed) FROM cm) UNION ALL
+  SELECT 'row_diff', (SELECT count(*) FROM ck))
+SELECT "check", CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM checks
+UNION ALL
+SELECT 'overall', CAST(count(*) FILTER (WHERE failures > 0) AS BIGINT), count(*) FILTER (WHERE failures > 0) = 0
+FROM checks"""

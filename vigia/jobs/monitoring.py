@@ -344,10 +344,26 @@ def sample_lookups(spark: SparkSession, data_dir: str, fraction: float = 0.01, s
 
 def log_record_ids(spark: SparkSession, data_dir: str, start=AUDIT_START, end=AUDIT_END,
                    first_id: int = 1) -> DataFrame:
-    """Gap-free record ids for the window's conformed rows in event order."""
+    """Gap-free record ids for the window's conformed rows in event order.
+
+    Order: event_date, time_text, seq, loaded_at, file, then the remaining
+    columns (NULLs first), so ids are reproducible; exact copies are
+    interchangeable.
+    """
     c = logplan.conform_log(_log(spark, data_dir), start, end)
-    order = [F.col(n).asc_nulls_first() for n in ("event_date", "time_text", "seq", "loaded_at", "file")]
-    return record_id(c, order, start=first_id)
+    names = ["event_date", "time_text", "seq", "loaded_at", "file"]
+    names += [n for n in c.columns if n not in names]
+    return record_id(c, [F.col(n).asc_nulls_first() for n in names], start=first_id)
+
+
+_RECORD_ORDER = ", ".join(
+    f"{n} NULLS FIRST" for n in ["event_date", "time_text", "seq", "loaded_at", "file", "actor", "actor_name",
+                                 "subject_name", "subject_id", "date_text", "note", "loaded_by", "active",
+                                 "lookup_key"]
+)
+
+LOG_RECORD_IDS_SQL = f"""WITH {PARSED_LOG_CTE}, {conformed_cte()}
+SELECT CAST(row_number() OVER (ORDER BY {_RECORD_ORDER}) AS BIGINT) AS record_id, * FROM conformed"""
 
 
 def report_file_label(spark: SparkSession, data_dir: str, root: str = REPORT_ROOT,

@@ -66,6 +66,20 @@ def roster_text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select(*[rp.normalize_text(F.col(c)).alias(c) for c in r.columns])
 
 
+ROSTER_TEXT_NORMALIZE_SQL = "SELECT " + ", ".join(
+    f"nullif(upper(regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')), '') AS {c}"
+    for c in ("nome", "cpf", "cargo", "status_fa", "status_igi", "empresa", "login_ad", "matricula", "email",
+              "departamento", "data_admissao", "data_desligamento", "gestor", "gestor_email", "gestor_status")
+) + " FROM staff_roster"
+
+ROSTER_BRONZE_INGEST_SQL = "SELECT " + ", ".join(
+    f"nullif({c}, '') AS {c}"
+    for c in ("nome", "cpf", "cargo", "status_fa", "status_igi", "empresa", "login_ad", "matricula", "email",
+              "departamento", "data_admissao", "data_desligamento", "gestor", "gestor_email", "gestor_status")
+) + (f", TIMESTAMPTZ '2026-12-31 06:00:00+00' AS _ingested_at, '{SOURCE_PATH}' AS _source_file, "
+     f"'{BATCH_ID}' AS _batch_id FROM staff_roster")
+
+
 def title_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster titles with abbreviations expanded by the find/replace list."""
     rules = rp.alias_rules(read_table(spark, data_dir, "title_aliases"))
