@@ -167,3 +167,16 @@ def test_parsing_functions(spark):
     assert str(money.first()[0]) == "10.01"
     case = df.select(parsing.case_when([(F.lit(False), "a"), (F.lit(True), "b")], "c")).first()[0]
     assert case == "b"
+
+
+def test_mode_median_parts_and_distinct(spark, people):
+    from vigia.functions.dates import date_parts
+
+    filled = prepare.impute(people, ["score"], "mode").where("id = 2").first()["score"]
+    assert filled == 5.0
+    med = agg.summarize(people, [], {"m": ("approx_median", "score")}).first()["m"]
+    assert med == 5.0
+    assert agg.distinct_rows(people).count() == 5 and agg.distinct_rows(people, ["uf"]).count() == 4
+    d = spark.createDataFrame([(dt.date(2026, 3, 9),)], "d date")
+    parts = d.select(*[c.alias(n) for n, c in date_parts("d").items()]).first()
+    assert (parts["day"], parts["month"], parts["year"], parts["text"]) == (9, 3, 2026, "09/03/2026")

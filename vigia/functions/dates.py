@@ -91,6 +91,17 @@ def utc_date(ts: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(as_col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
+def date_parts(d: ColumnOrName, fmt: str = "dd/MM/yyyy") -> dict[str, Column]:
+    """Day, month, year and formatted text of a date, as named columns."""
+    col = as_col(d)
+    return {"day": F.dayofmonth(col), "month": F.month(col), "year": F.year(col), "text": F.date_format(col, fmt)}
+
+
+def days_between(later: ColumnOrName, earlier: ColumnOrName) -> Column:
+    """Whole days from ``earlier`` to ``later``."""
+    return F.datediff(as_col(later), as_col(earlier))
+
+
 def month_name_pt(d: ColumnOrName) -> Column:
     """Portuguese month name of a date."""
     return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES_PT]), F.month(as_col(d)))

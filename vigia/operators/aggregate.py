@@ -24,6 +24,7 @@ _AGGS = {
     "count_distinct": lambda c: F.count_distinct(as_col(c)),
     "approx_distinct": lambda c: F.approx_count_distinct(as_col(c), 0.02),
     "first": lambda c: F.first(as_col(c), ignorenulls=True),
+    "approx_median": lambda c: F.percentile_approx(as_col(c), 0.5, 10000),
 }
 
 
@@ -31,8 +32,9 @@ def summarize(df: DataFrame, by: Sequence[str], aggs: Mapping[str, tuple[str, st
     """Grouped (or global, with ``by=[]``) aggregates in one pass.
 
     ``aggs`` maps an output name to ``(function, column)`` — function one of
-    count, sum, avg, min, max, count_distinct, approx_distinct, first — or to a
-    ready ``Column``. ``count`` of ``'*'`` counts rows.
+    count, sum, avg, min, max, count_distinct, approx_distinct, first,
+    approx_median (a bounded sketch per group) — or to a ready ``Column``.
+    ``count`` of ``'*'`` counts rows. Exact medians come from ``exact_median``.
     """
     exprs = []
     for name, spec in aggs.items():
@@ -120,6 +122,11 @@ def transpose(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name: str
     return cast.unpivot(list(keys), list(cols), name, value)
 
 
+def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Rows without exact duplicates (NULLs equal), over all or the given columns."""
+    return (df.select(*[as_col(c) for c in cols]) if cols else df).distinct()
+
+
 def exact_median(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Exact median (mean of the two middle values for an even count) of non-NULL values.
 
