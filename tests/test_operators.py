@@ -180,3 +180,25 @@ def test_mode_median_parts_and_distinct(spark, people):
     d = spark.createDataFrame([(dt.date(2026, 3, 9),)], "d date")
     parts = d.select(*[c.alias(n) for n, c in date_parts("d").items()]).first()
     assert (parts["day"], parts["month"], parts["year"], parts["text"]) == (9, 3, 2026, "09/03/2026")
+
+
+def test_fold_name_equals_unicode_decomposition(spark):
+    """Random text over Latin letters, combining marks and Unicode spaces folds like NFD in Python.
+
+    Excluded: the separator controls U+001C..U+001F (Python splits on them, Unicode does
+    not count them as white space) and U+019B (case tables differ between Unicode versions).
+    """
+    import random
+    import unicodedata
+
+    def reference(s):
+        s = "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.category(ch).startswith("M"))
+        return " ".join(s.upper().split())
+
+    rng = random.Random(7)
+    pools = [[c for c in range(0x20, 0x250) if c != 0x19B], range(0x300, 0x370), range(0x1E00, 0x1F00),
+             [0x09, 0x0A, 0x0D, 0xA0, 0x2003, 0x3000, 0x85, 0x200B]]
+    texts = ["".join(chr(rng.choice(rng.choice(pools))) for _ in range(rng.randint(0, 10))) for _ in range(2000)]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(fold_name("t")).collect()]
+    bad = [(t, g) for t, g in zip(texts, got) if g != reference(t)]
+    assert not bad, bad[:3]
