@@ -19,7 +19,9 @@ from vigia.jobs.sql_common import (
     WATCHLIST_CTE,
     conformed_cte,
 )
+from vigia.operators.reconcile import multiset_diff
 from vigia.operators.sinks import overwrite_parquet
+from vigia.plans.log import GOLD_COLUMNS
 from vigia.operators.windows import first_per_key, later_rows, numbered_copies
 from vigia.plans import log as logplan
 from vigia.plans import watchlist as wl
@@ -168,9 +170,7 @@ def hit_method_diff(spark: SparkSession, data_dir: str, start=AUDIT_START, end=A
     w = watchlist(spark, data_dir)
     by_name = wl.watchlist_hit_rows(c, w, "name")
     by_id = wl.watchlist_hit_rows(c, w, "id")
-    return by_name.exceptAll(by_id).select(F.lit("name_only").alias("side"), "*").unionByName(
-        by_id.exceptAll(by_name).select(F.lit("id_only").alias("side"), "*")
-    )
+    return multiset_diff(by_name, by_id, GOLD_COLUMNS, "name_only", "id_only")
 
 
 _ID_NORM_SQL = "regexp_replace(replace(replace(c.subject_id, '.', ''), '-', ''), '^0+', '')"
@@ -221,7 +221,6 @@ def audit_param_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     log = logplan.conform_log(_log(spark, data_dir))
     in_param = log.join(bounded_broadcast(days), "event_date").withColumn("_k", F.upper("subject_name"))
     hits = in_param.join(bounded_broadcast(per_param_wl), ["param_id", "_k"], "inner")
-    from vigia.plans.log import GOLD_COLUMNS
 
     return hits.select(F.col("param_id").cast("int").alias("param_id"), *GOLD_COLUMNS)
 

@@ -117,13 +117,28 @@ def compare_keys(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def multiset_diff(left: DataFrame, right: DataFrame, cols: Sequence[str], left_tag: str = "expected_only",
+                  right_tag: str = "actual_only", side: str = "side") -> DataFrame:
+    """Rows of either side not matched on the other, counting multiplicity (NULLs equal).
+
+    Both sides are tagged and counted per distinct row in one aggregation
+    (map-side combined); each row is then repeated by its surplus on one side.
+    """
+    tagged = left.select(*[as_col(c) for c in cols], F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*[as_col(c) for c in cols], F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    counts = tagged.groupBy(*[as_col(c) for c in cols]).agg(F.sum("_l").alias("_nl"), F.sum("_r").alias("_nr"))
+    surplus = counts.where(F.col("_nl") != F.col("_nr")).select(
+        *[as_col(c) for c in cols],
+        F.when(F.col("_nl") > F.col("_nr"), F.lit(left_tag)).otherwise(F.lit(right_tag)).alias(side),
+        F.abs(F.col("_nl") - F.col("_nr")).cast("int").alias("_m"),
+    )
+    return surplus.select(side, *[as_col(c) for c in cols], F.explode(F.array_repeat(F.lit(0), F.col("_m"))).alias("_x")).drop("_x")
+
+
 def whole_row_diff(expected: DataFrame, actual: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows of either side not matched on the other, counting multiplicity (NULLs equal)."""
-    e = expected.select(*cols)
-    a = actual.select(*cols)
-    return e.exceptAll(a).select(F.lit("expected_only").alias("side"), *cols).unionByName(
-        a.exceptAll(e).select(F.lit("actual_only").alias("side"), *cols)
-    )
+    return multiset_diff(expected, actual, cols)
 
 
 def reconcile(expected: DataFrame, actual: DataFrame, keys: Sequence[str], tol: float = 1e-6) -> DataFrame:
