@@ -7,9 +7,10 @@ parameters default to the full audit span (see ``vigia.jobs.params``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vigia.functions.text import composite_key, prefix_flag_array
 from vigia.jobs.params import AUDIT_END, AUDIT_START
 from vigia.jobs.sql_common import (
     GOLD_COLS_SQL,
@@ -199,8 +200,6 @@ def audit_param_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     roster = _roster(spark, data_dir)
     p = bounded_broadcast(params)
-    from vigia.functions.text import prefix_flag_array
-
     # Company scope as an equi-join key: a parameter row without company matches
     # every roster row through the (all, '') key each roster row also carries.
     scoped = p.withColumn("_scope", F.struct(F.col("company").isNull().alias("all"),
@@ -310,9 +309,6 @@ def repeats_within_days(spark: SparkSession, data_dir: str, start=AUDIT_START, e
     distinct (key, date) pairs go through a window (bounded by the calendar),
     and the rows of one (key, date) follow each other with 0 days between.
     """
-    from vigia.functions.text import composite_key
-    from pyspark.sql import Window
-
     parsed = _parsed_log(spark, data_dir).where(F.col("event_date").isNotNull())
     parsed = parsed.withColumn("_k", composite_key("actor", "actor_name", "subject_name", "subject_id", sep="\u0001"))
     order = ["time_text", "seq", "loaded_at", "file"]

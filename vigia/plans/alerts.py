@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigia.functions.dates import lit_date, report_path_text
-from vigia.functions.text import html_escape
+from vigia.functions.text import composite_key, html_escape
+from vigia.session import bounded_broadcast
 from vigia.plans.log import GOLD_COLUMNS, KEY_PARTS
 from vigia.operators.quality import one_row
 
@@ -99,9 +100,6 @@ def spot_check(gold: DataFrame, n: int = 10) -> DataFrame:
 def gold_invariants(gold: DataFrame, conformed: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Five checks: normalized dates, keys found in silver, join consistency,
     recomputable key, unique sequence numbers; one row each with failures."""
-    from vigia.functions.text import composite_key
-    from vigia.session import bounded_broadcast
-
     parts = [F.translate(c, "-", "/") if c == "date_text" else F.col(c) for c in KEY_PARTS]
     recomputed = composite_key(*parts)
     stats = gold.agg(
