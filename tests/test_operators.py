@@ -202,3 +202,28 @@ def test_fold_name_equals_unicode_decomposition(spark):
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(fold_name("t")).collect()]
     bad = [(t, g) for t, g in zip(texts, got) if g != reference(t)]
     assert not bad, bad[:3]
+
+
+def test_broadcast_only_within_bounds(spark):
+    import contextlib
+    import io
+
+    from vigia.session import bounded_broadcast
+
+    big = spark.range(1000).withColumn("k", F.col("id") % 10)
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(10)], "k long, v string")
+
+    def plan(df):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        return buf.getvalue()
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(big.join(bounded_broadcast(small), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(bounded_broadcast(small, max_rows=5), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(bounded_broadcast(small, max_bytes=100), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -14,9 +14,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows above which a lookup side is not broadcast but shuffled instead.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Bounds above which a lookup side is not broadcast but shuffled instead.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _conf_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -65,16 +67,44 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of a side that is expected to be
-    small (a roster snapshot, a control table). Beyond the bound the frame is
-    returned as is and the join falls back to a shuffle, where adaptive execution
-    splits skewed keys.
+def _fixed_size(dt: T.DataType) -> int:
+    """Bytes a value of a fixed-width type takes (nested structs summed; text counted apart)."""
+    if isinstance(dt, (T.ByteType, T.BooleanType)):
+        return 1
+    if isinstance(dt, T.ShortType):
+        return 2
+    if isinstance(dt, (T.IntegerType, T.DateType, T.FloatType)):
+        return 4
+    if isinstance(dt, T.DecimalType):
+        return 8 if dt.precision <= 18 else 16
+    if isinstance(dt, T.StructType):
+        return sum(_fixed_size(f.dataType) for f in dt.fields)
+    return 8
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Marks ``df`` for broadcast only when it provably fits: at most ``max_rows`` rows
+    and at most ``max_bytes`` of data (fixed-width fields plus text lengths).
+
+    The check is one aggregate over at most ``max_rows + 1`` rows of a side that
+    is expected to be small (a roster snapshot, a control table). Beyond either
+    bound the frame is returned as is and the join falls back to a shuffle,
+    where adaptive execution splits skewed keys.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = F.lit(0)
+    fixed = 0
+    for f in df.schema.fields:
+        col = F.col("`" + f.name.replace("`", "``") + "`")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            width = width + F.coalesce(F.octet_length(col), F.lit(0))
+        elif isinstance(f.dataType, T.ArrayType):
+            width = width + F.coalesce(F.size(col), F.lit(0)) * _fixed_size(f.dataType.elementType)
+        else:
+            fixed += _fixed_size(f.dataType)
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(width + fixed).alias("b")).first()
+    rows, size = probe["n"], probe["b"] or 0
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
