@@ -217,7 +217,13 @@ def audit_param_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     days = p.where(F.col("start_date") <= F.col("end_date")).select(
         "param_id", F.explode(F.sequence("start_date", "end_date")).alias("event_date")
     )
-    log = logplan.conform_log(_log(spark, data_dir))
+    # The span of all parameter windows (two dates from a control table) bounds the scan.
+    span = params.where(F.col("start_date") <= F.col("end_date")).agg(
+        F.min("start_date").alias("lo"), F.max("end_date").alias("hi")
+    ).first()
+    log = logplan.conform_log(_log(spark, data_dir), span["lo"], span["hi"])
+    if span["lo"] is None:
+        log = log.where(F.lit(False))
     in_param = log.join(bounded_broadcast(days), "event_date").withColumn("_k", F.upper("subject_name"))
     hits = in_param.join(bounded_broadcast(per_param_wl), ["param_id", "_k"], "inner")
 
