@@ -19,9 +19,6 @@ MONTH_NAMES_PT = (
     "Julho", "Agosto", "Setembro", "Outubro", "Novembro", "Dezembro",
 )
 
-DateLike = "str | dt.date | Column"
-
-
 def lit_date(value) -> Column:
     """A date literal from 'yyyy-MM-dd', a ``date`` or an existing column."""
     if isinstance(value, Column):

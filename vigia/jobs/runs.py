@@ -25,9 +25,6 @@ from vigia.plans import watchlist as wl
 from vigia.session import read_table, work_path
 from vigia.sources.workbook import write_workbooks
 
-REPORT_SCHEMA = "section string, item string, value string, passed boolean"
-
-
 def _section(df: DataFrame, section: str, item, value, passed=None) -> DataFrame:
     return df.select(
         F.lit(section).alias("section"), item.cast("string").alias("item"), value.cast("string").alias("value"),

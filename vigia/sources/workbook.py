@@ -163,6 +163,8 @@ def write_workbooks(df: DataFrame, path_col: str, group_cols: Sequence[str], she
     fails the job before any file is written, which also bounds the rows one
     task holds. Returns a manifest: path, the group columns and row_count.
     """
+    if max_rows > MAX_SHEET_ROWS:
+        raise ValueError(f"a sheet holds at most {MAX_SHEET_ROWS} data rows")
     headers = headers or {}
     cols = [c for c in df.columns if c not in (path_col,)]
     too_big = df.groupBy(path_col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_rows).limit(1).collect()
