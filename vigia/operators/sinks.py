@@ -48,9 +48,10 @@ def replace_window(df: DataFrame, path: str, date_col: str, start, end) -> DataF
 
     The history at ``path`` is partitioned by ``date_col``; it is created when
     absent and never recreated. Dynamic partition overwrite rewrites only the
-    partitions present in the new rows, so every requested date that has no
-    new rows is rewritten as an empty partition first. Rows outside the
-    window are rejected. Assumes one writer at a time.
+    partitions present in the new rows; every requested date that already has
+    a partition but no new rows is overwritten with an empty file set. Other
+    dates are never touched. Rows outside the window are rejected. Assumes one
+    writer at a time; a failed run is repaired by running it again.
     """
     spark = df.sparkSession
     first, last = as_date(start), as_date(end)
@@ -61,7 +62,8 @@ def replace_window(df: DataFrame, path: str, date_col: str, start, end) -> DataF
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         if path_exists(spark, path):
-            _clear_partitions(spark, path, date_col, first, last)
+            new_days = {r[0] for r in df.select(as_col(date_col)).distinct().collect()}
+            _empty_stale_partitions(df, path, date_col, first, last, new_days)
         df.write.mode("overwrite").partitionBy(date_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
@@ -74,16 +76,20 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     return back.select(*[as_col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _clear_partitions(spark: SparkSession, path: str, date_col: str, first: dt.date, last: dt.date) -> None:
-    """Deletes the partition folders of ``first..last`` that this history holds."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _empty_stale_partitions(df: DataFrame, path: str, date_col: str, first: dt.date, last: dt.date,
+                            new_days: set) -> None:
+    """Overwrites, with no rows, the window's existing partitions that get no new rows.
+
+    The number of days is bounded by the window; the distinct new dates are
+    bounded metadata.
+    """
+    spark = df.sparkSession
+    empty = df.drop(date_col).where(F.lit(False))
     day = first
     while day <= last:
-        part = jvm.org.apache.hadoop.fs.Path(root, f"{date_col}={day.isoformat()}")
-        if fs.exists(part):
-            fs.delete(part, True)
+        part = f"{path.rstrip('/')}/{date_col}={day.isoformat()}"
+        if day not in new_days and path_exists(spark, part):
+            empty.coalesce(1).write.mode("overwrite").parquet(part)
         day += dt.timedelta(days=1)
 
 
