@@ -227,3 +227,17 @@ def test_broadcast_only_within_bounds(spark):
         assert "BroadcastHashJoin" not in plan(big.join(bounded_broadcast(small, max_bytes=100), "k"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rule_builders_and_cardinality(spark, people):
+    from vigia.operators.quality import (expect, join_cardinality, rule_in_range, rule_matches, rule_max_length,
+                                         rule_non_empty, rule_not_null, rule_some)
+
+    rules = [rule_not_null("name"), rule_in_range("score", 2, 9), rule_max_length("name", 3),
+             rule_matches("uf", "^[A-Z]{2}$"), rule_non_empty(), rule_some(F.col("uf") == "SP")]
+    got = {r["rule"]: r["offending"] for r in expect(people, rules).collect()}
+    assert got == {"name_not_null": 1, "score_range": 3, "name_length": 2, "uf_format": 2, "non_empty": 0,
+                   "some_row": 0}
+    dim = spark.createDataFrame([("SP",), ("SP",), ("RJ",)], "uf string")
+    dist = {r["matches"]: r["rows"] for r in join_cardinality(people, dim, F.col("uf"), F.col("uf")).collect()}
+    assert dist == {2: 2, 1: 1, 0: 3}

@@ -194,3 +194,54 @@ def quarantine(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, Data
     checks = F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in rules.items()])
     tagged = df.withColumn("failed_rules", F.filter(checks, lambda x: x.isNotNull()))
     return tagged.where(F.size("failed_rules") == 0).drop("failed_rules"), tagged.where(F.size("failed_rules") > 0)
+
+
+# Rule builders for ``expect``: (name, level, kind, condition that marks an offending row).
+def rule_not_null(col: str, level: str = "fail", name: str | None = None):
+    """Offending: NULL values."""
+    return (name or f"{col}_not_null", level, "row", as_col(col).isNull())
+
+
+def rule_in_range(col: str, lo=None, hi=None, level: str = "warn", name: str | None = None):
+    """Offending: values outside lo..hi (NULL offends)."""
+    c = as_col(col)
+    ok = F.lit(True)
+    if lo is not None:
+        ok = ok & (c >= F.lit(lo))
+    if hi is not None:
+        ok = ok & (c <= F.lit(hi))
+    return (name or f"{col}_range", level, "row", ~F.coalesce(ok, F.lit(False)))
+
+
+def rule_max_length(col: str, n: int, level: str = "warn", name: str | None = None):
+    """Offending: text longer than n characters."""
+    return (name or f"{col}_length", level, "row", F.coalesce(F.length(as_col(col)) > n, F.lit(False)))
+
+
+def rule_matches(col: str, pattern: str, level: str = "warn", name: str | None = None):
+    """Offending: values not matching the regular expression (NULL offends)."""
+    return (name or f"{col}_format", level, "row", ~F.coalesce(as_col(col).rlike(pattern), F.lit(False)))
+
+
+def rule_non_empty(level: str = "fail", name: str = "non_empty"):
+    """Table rule: offending = 1 when the table has no rows."""
+    return (name, level, "table_empty", None)
+
+
+def rule_some(cond: Column, level: str = "fail", name: str = "some_row"):
+    """Table rule: offending = 1 when no row satisfies ``cond``."""
+    return (name, level, "table_none", cond)
+
+
+def join_cardinality(df: DataFrame, dim: DataFrame, on: Column, dim_key: Column) -> DataFrame:
+    """Distribution of dimension matches per row: (matches, rows). Passing means only 1 occurs.
+
+    The dimension side is counted per key first (map-side combined), then joined.
+    """
+    counts = dim.select(dim_key.alias("_k")).where(F.col("_k").isNotNull()).groupBy("_k").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    per_row = df.select(on.alias("_k")).join(counts, "_k", "left")
+    return per_row.groupBy(F.coalesce("_n", F.lit(0)).cast("bigint").alias("matches")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
