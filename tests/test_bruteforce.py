@@ -272,7 +272,7 @@ def test_gap_minutes_equal_sorted_differences(spark, small_dir):
 
 
 def python_landing(files):
-    """Reference parse of the landing table in plain Python (latest version per path)."""
+    """Plain-Python parse of the landing table in plain Python (latest version per path)."""
     import json
     import re
 

@@ -191,7 +191,7 @@ def test_fold_name_equals_unicode_decomposition(spark):
     import random
     import unicodedata
 
-    def reference(s):
+    def python_fold(s):
         s = "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.category(ch).startswith("M"))
         return " ".join(s.upper().split())
 
@@ -200,7 +200,7 @@ def test_fold_name_equals_unicode_decomposition(spark):
              [0x09, 0x0A, 0x0D, 0xA0, 0x2003, 0x3000, 0x85, 0x200B]]
     texts = ["".join(chr(rng.choice(rng.choice(pools))) for _ in range(rng.randint(0, 10))) for _ in range(2000)]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(fold_name("t")).collect()]
-    bad = [(t, g) for t, g in zip(texts, got) if g != reference(t)]
+    bad = [(t, g) for t, g in zip(texts, got) if g != python_fold(t)]
     assert not bad, bad[:3]
 
 

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries the tests compare jobs with.
+"""SQL fragments shared by the expected-result statements the tests compare jobs with.
 
 They are written for DuckDB over the raw tables registered as views under
 their own names, and state the expected result independently of Spark.
