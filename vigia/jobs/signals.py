@@ -1,5 +1,6 @@
 """Further audit signals over the access log: off-hours activity, bursts of users on
-one taxpayer, and look-ups by logins of staff who had already left."""
+one taxpayer, look-ups by logins of staff who had already left, staff looking
+themselves up, and days far above a user's usual volume."""
 
 from __future__ import annotations
 
@@ -7,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.dates import clock_hour, parse_date_either
-from vigia.functions.text import strip_id_punctuation
+from vigia.functions.text import normalize_id, strip_id_punctuation
 from vigia.jobs.params import AUDIT_END, AUDIT_START
 from vigia.jobs.sql_common import PARSED_LOG_CTE, conformed_cte
-from vigia.operators.aggregate import count_where
+from vigia.operators.aggregate import count_where, exact_median
 from vigia.plans import log as logplan
 from vigia.session import bounded_broadcast, read_table
 
@@ -96,3 +97,58 @@ LEAVER_LOOKUPS_SQL = f"""WITH {PARSED_LOG_CTE}, {conformed_cte()},
 l AS (SELECT lower(trim(login_ad)) AS login, nome AS employee_name, {_LEFT_ON} AS left_on FROM roster_leavers)
 SELECT c.*, l.employee_name, l.left_on FROM conformed c JOIN l ON lower(trim(c.actor)) = l.login
 WHERE l.left_on IS NOT NULL AND c.event_date > l.left_on"""
+
+
+def executive_self_lookups(spark: SparkSession, data_dir: str, start=AUDIT_START, end=AUDIT_END) -> DataFrame:
+    """Window look-ups where the acting login's own roster taxpayer id equals the looked-up id
+    (staff looking themselves up); ids compared without punctuation and leading zeros."""
+    roster = read_table(spark, data_dir, "staff_roster")
+    own = bounded_broadcast(
+        roster.select(
+            F.lower(F.trim("login_ad")).alias("_login"),
+            normalize_id("cpf").alias("_id"),
+            F.col("nome").alias("employee_name"),
+        ).where(F.col("_login").isNotNull() & F.col("_id").isNotNull() & (F.col("_id") != ""))
+    )
+    c = logplan.conform_log(read_table(spark, data_dir, "lookup_log"), start, end)
+    return (
+        c.withColumns({"_login": F.lower(F.trim("actor")), "_id": normalize_id("subject_id")})
+        .join(own, ["_login", "_id"])
+        .select(*logplan.CONFORMED_COLUMNS, "employee_name")
+    )
+
+
+EXECUTIVE_SELF_LOOKUPS_SQL = f"""WITH {PARSED_LOG_CTE}, {conformed_cte()},
+r AS (SELECT lower(trim(login_ad)) AS login, regexp_replace(replace(replace(cpf, '.', ''), '-', ''), '^0+', '') AS id,
+        nome AS employee_name FROM staff_roster)
+SELECT c.*, r.employee_name FROM conformed c JOIN r ON lower(trim(c.actor)) = r.login
+  AND regexp_replace(replace(replace(c.subject_id, '.', ''), '-', ''), '^0+', '') = r.id
+WHERE r.login IS NOT NULL AND r.id IS NOT NULL AND r.id <> ''"""
+
+
+def lookup_rate_outliers(spark: SparkSession, data_dir: str, k: float = 5.0) -> DataFrame:
+    """Days on which an acting user's look-up count exceeds their own median daily count
+    plus ``k`` times the median absolute deviation, the deviation taken as at least 1 so a
+    perfectly steady user still needs ``k`` extra look-ups (conformed rows, all dates, NULL
+    actor excluded). Medians are exact and taken per actor over that actor's active days."""
+    c = logplan.conform_log(read_table(spark, data_dir, "lookup_log")).where(F.col("actor").isNotNull())
+    daily = c.groupBy("actor", "event_date").agg(F.count(F.lit(1)).alias("lookups"))
+    med = exact_median(daily, "lookups", ["actor"]).withColumnRenamed("median", "median_day")
+    dev = daily.join(med, "actor").withColumn("_dev", F.abs(F.col("lookups") - F.col("median_day")))
+    mad = exact_median(dev, "_dev", ["actor"]).withColumnRenamed("median", "mad")
+    scored = dev.join(mad, "actor").withColumn(
+        "threshold", F.col("median_day") + F.lit(k) * F.greatest(F.col("mad"), F.lit(1.0))
+    )
+    return scored.where(F.col("lookups") > F.col("threshold")).select(
+        "actor", "event_date", "lookups", "median_day", "mad", "threshold"
+    )
+
+
+LOOKUP_RATE_OUTLIERS_SQL = f"""WITH {PARSED_LOG_CTE}, {conformed_cte('1900-01-01', '2999-12-31')},
+d AS (SELECT actor, event_date, count(*) AS lookups FROM conformed WHERE actor IS NOT NULL GROUP BY ALL),
+m AS (SELECT actor, CAST(median(lookups) AS DOUBLE) AS median_day FROM d GROUP BY actor),
+v AS (SELECT d.*, m.median_day, abs(d.lookups - m.median_day) AS dev FROM d JOIN m USING (actor)),
+a AS (SELECT actor, CAST(median(dev) AS DOUBLE) AS mad FROM v GROUP BY actor)
+SELECT v.actor, v.event_date, CAST(v.lookups AS BIGINT) AS lookups, v.median_day, a.mad,
+  v.median_day + 5.0 * greatest(a.mad, 1.0) AS threshold
+FROM v JOIN a USING (actor) WHERE v.lookups > v.median_day + 5.0 * greatest(a.mad, 1.0)"""
