@@ -55,15 +55,21 @@ def replace_window(df: DataFrame, path: str, date_col: str, start, end) -> DataF
     """
     spark = df.sparkSession
     first, last = as_date(start), as_date(end)
-    outside = df.where(~as_col(date_col).between(lit_date(first), lit_date(last)) | as_col(date_col).isNull())
-    if outside.limit(1).count():
+    d = as_col(date_col)
+    inside = d.between(lit_date(first), lit_date(last))
+    # One aggregate: rows outside the window, and the window days that get rows
+    # (bounded by the window's length).
+    probe = df.agg(
+        F.count_if(~F.coalesce(inside, F.lit(False))).alias("outside"),
+        F.collect_set(F.when(inside, d)).alias("days"),
+    ).first()
+    if probe["outside"]:
         raise ValueError(f"rows outside the window {first}..{last}")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         if path_exists(spark, path):
-            new_days = {r[0] for r in df.select(as_col(date_col)).distinct().collect()}
-            _empty_stale_partitions(df, path, date_col, first, last, new_days)
+            _empty_stale_partitions(df, path, date_col, first, last, set(probe["days"]))
         df.write.mode("overwrite").partitionBy(date_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.dates import as_date
+from vigia.operators.quality import one_row
 from vigia.operators.sinks import overwrite_parquet, replace_window
 from vigia.plans import log as logplan
 from vigia.plans import roster as rp
@@ -77,17 +78,19 @@ def run_daily(spark: SparkSession, log: DataFrame, roster_sheet: DataFrame, root
     quarantine = overwrite_parquet(logplan.quarantine_bad_dates(log), f"{root}/silver/quarantine")
     silver_log = overwrite_parquet(logplan.conform_log(log, start, end), f"{root}/silver/lookup_log")
     watch = overwrite_parquet(wl.build_watchlist(bronze), f"{root}/silver/watchlist")
-    stats = silver_log.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    q_rows = quarantine.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    w_stats = watch.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("employee_name").isNull()).alias("null_names")
+    stats = one_row(
+        silver_log.agg(F.count(F.lit(1)).alias("silver_log_rows")),
+        quarantine.agg(F.count(F.lit(1)).alias("quarantined")),
+        watch.agg(F.count(F.lit(1)).alias("watchlist_rows"),
+                  F.count_if(F.col("employee_name").isNull()).alias("null_names")),
     ).first()
-    report.counts.update(silver_log_rows=stats, quarantined=q_rows, watchlist_rows=w_stats["n"])
+    q_rows, w_rows, null_names = stats["quarantined"], stats["watchlist_rows"], stats["null_names"]
+    report.counts.update(silver_log_rows=stats["silver_log_rows"], quarantined=q_rows, watchlist_rows=w_rows)
     if q_rows:
         report.warnings.append(f"{q_rows} log rows quarantined for unparseable dates")
-    if w_stats["null_names"]:
-        report.warnings.append(f"{w_stats['null_names']} watch-list rows without a name")
-    if w_stats["n"] == 0:
+    if null_names:
+        report.warnings.append(f"{null_names} watch-list rows without a name")
+    if w_rows == 0:
         report.warnings.append("watch-list is empty")
 
     # Gold: replace exactly the requested window, keep every other date.
