@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from vigia.functions.dates import clock_hour, parse_date_either
 from vigia.functions.text import normalize_id, strip_id_punctuation
 from vigia.jobs.params import AUDIT_END, AUDIT_START
-from vigia.jobs.sql_common import PARSED_LOG_CTE, conformed_cte
+from vigia.jobs.sql_common import PARSED_LOG_CTE, WATCHLIST_CTE, conformed_cte
 from vigia.operators.aggregate import count_where, exact_median
 from vigia.plans import log as logplan
+from vigia.plans import roster as rp
+from vigia.plans import watchlist as wl
 from vigia.session import bounded_broadcast, read_table
 
 # Business hours: look-ups from OPEN_HOUR up to (not including) CLOSE_HOUR on weekdays.
@@ -152,3 +154,77 @@ a AS (SELECT actor, CAST(median(dev) AS DOUBLE) AS mad FROM v GROUP BY actor)
 SELECT v.actor, v.event_date, CAST(v.lookups AS BIGINT) AS lookups, v.median_day, a.mad,
   v.median_day + 5.0 * greatest(a.mad, 1.0) AS threshold
 FROM v JOIN a USING (actor) WHERE v.lookups > v.median_day + 5.0 * greatest(a.mad, 1.0)"""
+
+
+def cross_company_lookups(spark: SparkSession, data_dir: str, start=AUDIT_START, end=AUDIT_END) -> DataFrame:
+    """Watch-list hits (as in the flagship) where the acting login's company on the roster
+    differs from the looked-up executive's company; one row per (hit, actor roster row)."""
+    roster = read_table(spark, data_dir, "staff_roster")
+    execs = bounded_broadcast(
+        wl.build_watchlist(roster).where(wl.not_terminated())
+        .select(F.upper("employee_name").alias("_k"), F.col("company").alias("executive_company"))
+        .where(F.col("_k").isNotNull() & F.col("executive_company").isNotNull())
+    )
+    actors = bounded_broadcast(
+        roster.select(F.lower(F.trim("login_ad")).alias("_login"), F.col("empresa").alias("actor_company"))
+        .where(F.col("_login").isNotNull() & F.col("actor_company").isNotNull())
+    )
+    c = logplan.conform_log(read_table(spark, data_dir, "lookup_log"), start, end)
+    return (
+        c.withColumns({"_k": F.upper("subject_name"), "_login": F.lower(F.trim("actor"))})
+        .join(execs, "_k")
+        .join(actors, "_login")
+        .where(F.col("actor_company") != F.col("executive_company"))
+        .select(*logplan.CONFORMED_COLUMNS, "actor_company", "executive_company")
+    )
+
+
+CROSS_COMPANY_LOOKUPS_SQL = f"""WITH {PARSED_LOG_CTE}, {conformed_cte()}, {WATCHLIST_CTE}
+SELECT c.*, r.empresa AS actor_company, w.company AS executive_company
+FROM conformed c JOIN watchlist w ON upper(c.subject_name) = upper(w.employee_name)
+JOIN staff_roster r ON lower(trim(c.actor)) = lower(trim(r.login_ad))
+WHERE w.access_status IS NOT NULL AND w.access_status <> 'DESLIGADO COMPLETAMENTE'
+  AND w.company IS NOT NULL AND r.empresa IS NOT NULL AND r.empresa <> w.company"""
+
+
+def hr_event_lookups(spark: SparkSession, data_dir: str, start=AUDIT_START, end=AUDIT_END,
+                     days: int = 3) -> DataFrame:
+    """Window look-ups of an employee (upper-cased name, exact) within ``days`` of a hire or
+    termination date on either roster sheet; one row per (look-up, roster date)."""
+    roster = read_table(spark, data_dir, "staff_roster")
+    leavers = read_table(spark, data_dir, "roster_leavers")
+    sheets = rp.union_by_position([roster, leavers])
+    events = sheets.select(
+        F.upper("nome").alias("_k"), F.col("nome").alias("employee_name"),
+        F.explode(F.array(
+            F.struct(F.lit("hired").alias("event"), parse_date_either("data_admissao").alias("event_day")),
+            F.struct(F.lit("left").alias("event"), parse_date_either("data_desligamento").alias("event_day")),
+        )).alias("_e"),
+    ).select("_k", "employee_name", "_e.event", "_e.event_day").where(
+        F.col("_k").isNotNull() & F.col("event_day").isNotNull()
+    )
+    c = logplan.conform_log(read_table(spark, data_dir, "lookup_log"), start, end)
+    gap = F.datediff("event_date", "event_day")
+    return (
+        c.withColumn("_k", F.upper("subject_name"))
+        .join(bounded_broadcast(events), "_k")
+        .where(F.abs(gap) <= days)
+        .select(*logplan.CONFORMED_COLUMNS, "employee_name", "event", "event_day", gap.alias("days_from_event"))
+    )
+
+
+def _either_date_sql(c: str) -> str:
+    return (f"coalesce(CASE WHEN length({c}) = 10 AND regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+            f"THEN try_strptime({c}, '%d/%m/%Y')::DATE END, CASE WHEN length({c}) = 10 AND "
+            f"regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d')::DATE END)")
+
+
+HR_EVENT_LOOKUPS_SQL = f"""WITH {PARSED_LOG_CTE}, {conformed_cte()},
+s AS (SELECT nome, data_admissao AS h, data_desligamento AS l FROM staff_roster
+      UNION ALL SELECT nome, data_admissao, data_rescisao FROM roster_leavers),
+e AS (SELECT nome, 'hired' AS event, {_either_date_sql('h')} AS event_day FROM s
+      UNION ALL SELECT nome, 'left', {_either_date_sql('l')} FROM s)
+SELECT c.*, e.nome AS employee_name, e.event, e.event_day,
+  CAST(c.event_date - e.event_day AS INTEGER) AS days_from_event
+FROM conformed c JOIN e ON upper(c.subject_name) = upper(e.nome)
+WHERE e.event_day IS NOT NULL AND abs(c.event_date - e.event_day) <= 3"""
