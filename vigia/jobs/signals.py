@@ -1,6 +1,10 @@
 """Further audit signals over the access log: off-hours activity, bursts of users on
 one taxpayer, look-ups by logins of staff who had already left, staff looking
-themselves up, and days far above a user's usual volume."""
+themselves up, days far above a user's usual volume, executives looked up from
+another company, and look-ups near an employee's hire or termination date.
+
+Roster-side inputs are snapshots, broadcast behind a size check; the log is
+filtered to the window in the scan and never shuffled for these joins."""
 
 from __future__ import annotations
 
