@@ -91,14 +91,20 @@ def write_hit_workbooks(spark: SparkSession, data_dir: str, start=AUDIT_START, e
     ).select("path", "event_date", "row_count")
 
 
-def _gold(spark, data_dir):
-    return watchlist_hits(spark, data_dir, AUDIT_START, AUDIT_END)
+def _gold(spark, data_dir, as_of=AS_OF, days: int = ALERT_DAYS):
+    """Gold rows of the audit span that can be recent for ``as_of``: the scan is limited to
+    dates from ``as_of - days`` on, which the recent filter keeps anyway."""
+    first = max(dt.date.fromisoformat(AUDIT_START), dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days))
+    last = dt.date.fromisoformat(AUDIT_END)
+    if first > last:
+        return watchlist_hits(spark, data_dir, AUDIT_START, AUDIT_END).where(F.lit(False))
+    return watchlist_hits(spark, data_dir, first, last)
 
 
 def alert_summary(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = ALERT_DAYS,
                   root: str = REPORT_ROOT) -> DataFrame:
     """One-row summary of recent hits for the alert."""
-    return alerts.alert_summary(_gold(spark, data_dir), as_of, days, root)
+    return alerts.alert_summary(_gold(spark, data_dir, as_of, days), as_of, days, root)
 
 
 ALERT_SUMMARY_SQL = f"""WITH {PARSED_LOG_CTE}, {conformed_cte()}, {WATCHLIST_CTE},
@@ -118,7 +124,7 @@ def threshold_alert(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int =
 
 def report_tables(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = ALERT_DAYS) -> DataFrame:
     """The recent hits as one HTML table per acting user."""
-    return alerts.report_tables(_gold(spark, data_dir), as_of, days)
+    return alerts.report_tables(_gold(spark, data_dir, as_of, days), as_of, days)
 
 
 def gold_spot_check(spark: SparkSession, data_dir: str, start=AUDIT_START, end=AUDIT_END, n: int = 10) -> DataFrame:
