@@ -74,13 +74,13 @@ def test_prepare_operators(spark, people):
 
 def test_auto_field_types(spark):
     df = spark.createDataFrame(
-        [("1", "0012", "1.5", "2026-01-02", "01/02/2026 10:00:00", "x", None),
-         ("-7", "12", "3", "2026-12-31", "31/12/2026 23:59:59", "1", None)],
-        "a string, b string, c string, d string, e string, f string, g string",
+        [("1", "0012", "1.5", "2026-01-02", "01/02/2026 10:00:00", "x", None, "1234567890123456789", "5"),
+         ("-7", "12", "3", "2026-12-31", "31/12/2026 23:59:59", "1", None, "1", "12345678901")],
+        "a string, b string, c string, d string, e string, f string, g string, h string, i string",
     )
     got = {r["column_name"]: r["inferred_type"] for r in prepare.auto_field(df).collect()}
     assert got == {"a": "int", "b": "string", "c": "double", "d": "date", "e": "timestamp", "f": "string",
-                   "g": "string"}
+                   "g": "string", "h": "string", "i": "bigint"}
 
 
 def test_join_operators(spark):
