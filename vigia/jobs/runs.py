@@ -88,7 +88,6 @@ def visual_workflow_run(spark: SparkSession, data_dir: str, as_of=AS_OF, root: s
         .where(wl.not_terminated("status_igi"))
         .select(*logplan.GOLD_COLUMNS)
     )
-    hits = hits.persist()
     write_workbooks(
         hits.withColumn("_path", report_file(base, "event_date")), "_path", ["event_date"], "Consultas",
         headers={"lookup_key": "Chave cons."}, order_by=["seq", "loaded_at", "file"],
