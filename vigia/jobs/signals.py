@@ -1,7 +1,8 @@
 """Further audit signals over the access log: off-hours activity, bursts of users on
 one taxpayer, look-ups by logins of staff who had already left, staff looking
 themselves up, days far above a user's usual volume, executives looked up from
-another company, and look-ups near an employee's hire or termination date.
+another company, look-ups near an employee's hire or termination date, and the
+share of look-ups made by service logins.
 
 Roster-side inputs are snapshots, broadcast behind a size check; the log is
 filtered to the window in the scan and never shuffled for these joins."""
@@ -232,3 +233,32 @@ SELECT c.*, e.nome AS employee_name, e.event, e.event_day,
   CAST(c.event_date - e.event_day AS INTEGER) AS days_from_event
 FROM conformed c JOIN e ON upper(c.subject_name) = upper(e.nome)
 WHERE e.event_day IS NOT NULL AND abs(c.event_date - e.event_day) <= 3"""
+
+
+def service_login_share(spark: SparkSession, data_dir: str, start=AUDIT_START, end=AUDIT_END) -> DataFrame:
+    """Per event day: look-ups, those by service logins and their share. A service login is
+    registered on a workstation but belongs to no one on either roster sheet (logins compared
+    lower-cased and trimmed)."""
+    roster = read_table(spark, data_dir, "staff_roster")
+    leavers = read_table(spark, data_dir, "roster_leavers")
+    people = roster.select(F.lower(F.trim(roster.columns[6])).alias("_login")).unionByName(
+        leavers.select(F.lower(F.trim(leavers.columns[6])).alias("_login"))
+    ).where(F.col("_login").isNotNull())
+    machines = read_table(spark, data_dir, "workstations").select(F.lower(F.trim("login")).alias("_login"))
+    service = bounded_broadcast(machines.join(people, "_login", "left_anti").distinct().withColumn("_svc", F.lit(True)))
+    c = logplan.conform_log(read_table(spark, data_dir, "lookup_log"), start, end)
+    flagged = c.withColumn("_login", F.lower(F.trim("actor"))).join(service, "_login", "left")
+    return flagged.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("lookups"),
+        F.count_if(F.col("_svc").isNotNull()).cast("bigint").alias("service_lookups"),
+    ).withColumn("service_share", F.col("service_lookups") / F.col("lookups"))
+
+
+SERVICE_LOGIN_SHARE_SQL = f"""WITH {PARSED_LOG_CTE}, {conformed_cte()},
+p AS (SELECT lower(trim(login_ad)) AS login FROM staff_roster UNION SELECT lower(trim(login_ad)) FROM roster_leavers),
+s AS (SELECT DISTINCT lower(trim(login)) AS login FROM workstations
+      WHERE lower(trim(login)) NOT IN (SELECT login FROM p WHERE login IS NOT NULL))
+SELECT event_date, CAST(count(*) AS BIGINT) AS lookups,
+  CAST(count(*) FILTER (WHERE lower(trim(actor)) IN (SELECT login FROM s)) AS BIGINT) AS service_lookups,
+  count(*) FILTER (WHERE lower(trim(actor)) IN (SELECT login FROM s)) / count(*) AS service_share
+FROM conformed GROUP BY event_date"""
