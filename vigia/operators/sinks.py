@@ -70,7 +70,9 @@ def replace_window(df: DataFrame, path: str, date_col: str, start, end) -> DataF
     try:
         if path_exists(spark, path):
             _empty_stale_partitions(df, path, date_col, first, last, set(probe["days"]))
-        df.write.mode("overwrite").partitionBy(date_col).parquet(path)
+        # Rebalance on the partition column: few files per date, skewed dates split by
+        # adaptive execution, small ones coalesced.
+        df.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return read_partitioned(spark, path, df.schema)
@@ -117,7 +119,7 @@ def upsert(target: DataFrame, updates: DataFrame, key, path: str) -> DataFrame:
 
 def write_by_group(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> DataFrame:
     """Routes rows to one folder per value of ``by`` (the column leaves the files), overwriting."""
-    df.write.mode("overwrite").partitionBy(*by).format(fmt).save(path)
+    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).format(fmt).save(path)
     back = df.sparkSession.read.format(fmt).load(path)
     return back.select(*[as_col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
 
