@@ -36,6 +36,39 @@ def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame],
     raise NotConverged(f"no fixed point after {max_iter} rounds")
 
 
+def components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of an undirected graph: (node, component), where component is
+    the smallest node reachable.
+
+    Only nodes that are not their component's smallest are returned, so callers keep a
+    node's own id where this has no row. Alternates large-star and small-star steps until the
+    edges no longer change: each step links neighbours to the smallest node in sight, so the
+    rounds grow far more slowly than the longest chain. NULL ends and self-links are ignored.
+    """
+    pairs = cut_lineage(edges.select(F.greatest(a, b).alias("_u"), F.least(a, b).alias("_v"))
+                        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("_u") != F.col("_v"))).distinct(),
+                        "edges")
+
+    def signature(df: DataFrame):
+        return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("_u", "_v").cast("decimal(38,0)"))).first()
+
+    before = signature(pairs)
+    while before[0]:
+        both = pairs.unionByName(pairs.select(F.col("_v").alias("_u"), F.col("_u").alias("_v")))
+        nearest = both.groupBy("_u").agg(F.min("_v").alias("_m")).select("_u", F.least("_u", "_m").alias("_m"))
+        large = both.where(F.col("_v") > F.col("_u")).join(nearest, "_u").select(
+            F.col("_v").alias("_u"), F.col("_m").alias("_v")).distinct()
+        smallest = large.groupBy("_u").agg(F.min("_v").alias("_m"))
+        small = large.join(smallest, "_u").where(F.col("_v") != F.col("_m")).select(
+            F.col("_v").alias("_u"), F.col("_m").alias("_v"))
+        pairs = cut_lineage(small.unionByName(smallest.withColumnRenamed("_m", "_v")).distinct(), "edges")
+        after = signature(pairs)
+        if after == before:
+            break
+        before = after
+    return pairs.select(F.col("_u").alias("node"), F.col("_v").alias("component"))
+
+
 def bipartite_components(edges: DataFrame, left: str, right: str, left_nodes: DataFrame | None = None,
                          max_iter: int = 1000) -> tuple[DataFrame, DataFrame]:
     """Connected components of a bipartite graph; each component is labelled with its
