@@ -7,13 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigia.llm.compression_quality import score, train
 from vigia.llm.mixing import repetitions
 from vigia.llm.near_copies import near_copies
 from vigia.llm.packing import pack_documents
 from vigia.llm.quality_rules import quality_verdicts
+from vigia.llm.repeated_passages import remove_repeats
+from vigia.llm.surrogates import replace_personal_data
 from vigia.llm.url_rules import judge_urls
+from vigia.llm.vector_copies import vector_copies
 from vigia.session import read_table
 
+# Surrogates of one run match those of another only under the same key. Set your own in production.
+SURROGATE_KEY = os.environ.get("VIGIA_SURROGATE_KEY", "vigia").encode()
 SITES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
@@ -44,3 +50,28 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(read_table(spark, data_dir, "documents"), path, length=2048).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from three quarters of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return score(docs, train(docs, labels.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates, and the number of replacements."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, SURROGATE_KEY, count_col="replaced")
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document an earlier one already holds, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), window=50).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-equal embeddings within each label."""
+    return vector_copies(read_table(spark, data_dir, "embeddings"), threshold=0.93)
