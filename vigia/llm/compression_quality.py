@@ -17,6 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BLOCK = 1024  # bytes compressed at a time, so a dictionary weighs as much in long texts as in short ones
 _PLAIN_SHARE = 0.4  # prose compresses to this share or more; above it the share says nothing
@@ -91,17 +92,22 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, max_chars
     return CompressionModel(raw.bad, raw.good, _logistic(x, np.array([y for _, y in rest], float)))
 
 
-def score(docs: DataFrame, model: CompressionModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score) of every row: the probability that a text is good, from its whole text alone.
+def score(docs: DataFrame, model: CompressionModel, text_col: str = "text",
+          columns: list[str] | None = None) -> DataFrame:
+    """Adds ``score``: the probability that a text is good, from its whole text alone.
 
-    NULL texts are scored as empty ones. Rows that repeat are all returned.
+    Returns the given ``columns``, by default all. NULL texts are scored as empty ones. A
+    column named ``score`` is replaced. Rows that repeat are all returned.
     """
+    kept = [c for c in (docs.columns if columns is None else columns) if c != "score"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors, w = model.compressors(), np.array(model.weights)
         for batch in batches:
-            x = np.array([(1.0, *_figures(compressors, (t.as_py() or "").encode())) for t in batch.column(1)])
+            x = np.array([(1.0, *_figures(compressors, (t.as_py() or "").encode())) for t in batch.columns[-1]])
             p = 1 / (1 + np.exp(-np.clip(x.reshape(-1, 3) @ w, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(p, pa.float64())], [id_col, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(p, pa.float64())], [*kept, "score"])
 
-    kind = dict(docs.dtypes)[id_col]
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, score double")
+    chosen = docs.select(*kept)
+    schema = T.StructType([*chosen.schema.fields]).add("score", T.DoubleType())
+    return docs.select(*kept, F.col(text_col).alias("_text")).mapInArrow(run, schema)

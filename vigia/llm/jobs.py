@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.llm.compression_quality import score, train
+from vigia.llm import compression_quality, ngram_model
 from vigia.llm.mixing import repetitions
 from vigia.llm.near_copies import near_copies
 from vigia.llm.packing import pack_documents
@@ -20,9 +20,15 @@ from vigia.session import read_table
 
 # Surrogates of one run match those of another only under the same key. Set your own in production.
 SURROGATE_KEY = os.environ.get("VIGIA_SURROGATE_KEY", "vigia").encode()
+GOOD = 0.7  # score from which a document counts as good
 SITES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
+def tokenizer_path() -> str:
+    """The tokenizer file of the packing jobs, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting site rule and verdict of every page's address."""
     return judge_urls(read_table(spark, data_dir, "pages"), SITES)
@@ -47,8 +53,7 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places all documents in sequences of at most 2048 tokens."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read_table(spark, data_dir, "documents"), path, length=2048).select(
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(), length=2048).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
@@ -56,8 +61,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from three quarters of the labels."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    return score(docs, train(docs, labels.where(~held_out))).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return compression_quality.score(docs, compression_quality.train(docs, labels.where(~held_out)), columns=["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +80,13 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-equal embeddings within each label."""
     return vector_copies(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model learnt from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = ngram_model.train(docs.where(~held_out))
+    return ngram_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -14,7 +14,9 @@ import random
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,10 @@ _ENTITY = re.compile("|".join((
     rf"(?P<name>\b(?:(?P<male>{_MALE})|(?:{_FEMALE}))\.? (?P<given>{_NAME} )?(?P<surname>{_NAME})\b)",
 )))
 
+# Every entity holds a digit or one of these, and none goes over a line's end.
+_HINT = rf'[0-9@]|AKIA|[a-f]{{32}}|[A-F]{{32}}|= "|(?:{_MALE}|{_FEMALE})\.? '
+_LINE_HINT = re.compile(_HINT)
+
 # Given names by script and gender, and the syllables that surnames are made of.
 _GIVEN = {
     "latin": (("Adam", "Daniel", "David", "Leon", "Martin", "Oscar", "Robert", "Simon", "Thomas", "Victor"),
@@ -97,13 +103,21 @@ def _in_format(found: str, made: str) -> str:
 
 def mentions(text: str) -> Iterator[tuple[int, int, str, str]]:
     """(start, end, kind, mention) of every entity in a text; a name gives its surname and given name."""
-    for m in _ENTITY.finditer(text):
-        if m.lastgroup != "name":
-            yield m.start(), m.end(), m.lastgroup, m[0]
-            continue
-        if m["given"]:
-            yield m.start("given"), m.end("given") - 1, "male" if m["male"] else "female", m["given"][:-1]
-        yield m.start("surname"), m.end("surname"), "surname", m["surname"]
+    at = 0
+    for line in text.split("\n"):
+        for m in _ENTITY.finditer(line) if _LINE_HINT.search(line) else ():
+            if m.lastgroup != "name":
+                yield at + m.start(), at + m.end(), m.lastgroup, m[0]
+                continue
+            if m["given"]:
+                yield at + m.start("given"), at + m.end("given") - 1, "male" if m["male"] else "female", m["given"][:-1]
+            yield at + m.start("surname"), at + m.end("surname"), "surname", m["surname"]
+        at += len(line) + 1
+
+
+def _hinted(texts: pa.Array) -> np.ndarray:
+    """Places of the texts that can hold an entity."""
+    return np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _HINT), False).to_numpy(zero_copy_only=False))
 
 
 def rewrite(text: str, surrogate: Callable[[str, str], str], key: bytes) -> tuple[str, int]:
@@ -162,8 +176,9 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, kind, value) for i, t in enumerate(batch.column(1)) if t.is_valid
-                    for kind, value in sorted({(k, canonical(k, f)) for _, _, k, f in mentions(t.as_py())})
+            texts = batch.column(1)
+            rows = [(i, kind, value) for i in _hinted(texts).tolist()
+                    for kind, value in sorted({(k, canonical(k, f)) for _, _, k, f in mentions(texts[i].as_py())})
                     if kind not in ("male", "female")]
             at, kinds, values = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int64())), pa.array(kinds, pa.string()),
@@ -180,18 +195,19 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, counts = [], []
-            for text, redraw in zip(batch.column(where), batch.column(batch.num_columns - 1)):
-                again = {(k, v): int(a) for k, a, v in (r.split("\n", 2) for r in redraw.as_py() or ())}
-                new, n = (rewrite(text.as_py(), lambda k, v: draw(key, k, v, again.get((k, v), 0)), key)
-                          if text.is_valid else (None, 0))
-                texts.append(new)
-                counts.append(n)
+            texts, redraws = batch.column(where), batch.column(batch.num_columns - 1)
+            hinted, new, counts = _hinted(texts), [], np.zeros(len(batch), np.int32)
+            for i in hinted.tolist():
+                again = {(k, v): int(a) for k, a, v in (r.split("\n", 2) for r in redraws[i].as_py() or ())}
+                text, counts[i] = rewrite(texts[i].as_py(), lambda k, v: draw(key, k, v, again.get((k, v), 0)), key)
+                new.append(text)
+            mask = np.zeros(len(batch), bool)
+            mask[hinted] = True
             columns = batch.columns[:-1]
-            columns[where] = pa.array(texts, batch.schema.types[where])
+            columns[where] = pc.replace_with_mask(texts, mask, pa.array(new, texts.type))
             names = batch.schema.names[:-1]
             if count_col:
-                columns.append(pa.array(counts, pa.int32()))
+                columns.append(pa.array(counts))
                 names.append(count_col)
             yield pa.RecordBatch.from_arrays(columns, names)
 
