@@ -9,7 +9,8 @@
    are compared with it, so a bucket of n documents gives n - 1 pairs.
 4. Pairs are confirmed on the full sets. A bucket whose members are still in different
    components afterwards gets a second pass that compares those left apart with its other
-   members, so a link is not lost because the centre was the wrong partner.
+   members, so a link is not lost because the centre was the wrong partner. In large buckets
+   this happens block by block inside tasks, which return links and not pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from vigia.session import bounded_broadcast, cut_lineage
 
 BINS = 128
 ROWS = 5
+FEW = 16  # members of a bucket that the second pass still pairs up row by row
+BLOCK = 256
 BANDS = BINS // ROWS  # 25: misses a pair of similarity 0.8 about once in 20,000
 
 
@@ -113,6 +116,38 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("_shared") >= percent * (F.col("_both") - F.col("_shared"))).select("_x", "_y"))
 
 
+def _block_links(percent: int):
+    """Links the documents left apart (of one block) with others of the bucket (of another block).
+
+    Returns each document with the component it links into, once per component.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        apart = table["_apart"].to_numpy()
+        ids, of = table["_id"].to_numpy(), table["_of"].to_numpy()
+        sets = table["_set"].combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        hashes, owner = sets.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes)
+        x, y = np.flatnonzero(apart), np.flatnonzero(~apart)
+        place = np.zeros(len(ids), np.int64)
+        place[x], place[y] = np.arange(len(x)), np.arange(len(y))
+        _, column = np.unique(hashes, return_inverse=True)
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        shared = np.zeros((len(x), len(y)), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 8192):
+            a, b = np.searchsorted(column, [start, start + 8192])
+            who, what = owner[a:b], column[a:b] - start
+            sides = [np.zeros((n, 8192), np.float32) for n in (len(x), len(y))]
+            for side, here in zip(sides, (apart[who], ~apart[who])):
+                side[place[who[here]], what[here]] = 1
+            shared += sides[0] @ sides[1].T
+        union = sizes[x][:, None] + sizes[y] - shared
+        a, b = np.nonzero((100 * shared >= percent * union) & (of[x][:, None] != of[y]))
+        links = np.unique(np.stack([ids[x[a]], of[y[b]]], axis=1), axis=0)
+        return pa.table({"_x": links[:, 0], "_y": links[:, 1]})
+    return run
+
+
 def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Groups documents whose shingle sets share at least ``percent`` % of their union.
@@ -134,7 +169,7 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: st
     rows = (sketches.select("_id", "_n", F.explode("_keys").alias("_key")).join(reps, "_id", "left_semi"))
     centres = (rows.groupBy("_key").agg(F.count(F.lit(1)).alias("_rows"),
                                         F.min(F.struct(F.xxhash64("_id", "_key").alias("h"), "_id", "_n")).alias("_c"))
-               .where("_rows > 1").select("_key", F.col("_c._id").alias("_c"), F.col("_c._n").alias("_cn")))
+               .where("_rows > 1").select("_key", "_rows", F.col("_c._id").alias("_c"), F.col("_c._n").alias("_cn")))
     shared = cut_lineage(rows.join(centres, "_key"), "buckets")
 
     fits = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)  # no similar sets differ more in size
@@ -148,14 +183,23 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: st
 
     # Second pass: buckets that still hold members of different components.
     named = (shared.join(linked.withColumnRenamed("node", "_id"), "_id", "left")
-             .select("_key", "_id", "_n", "_c", F.coalesce("component", "_id").alias("_of")))
+             .select("_key", "_rows", "_id", "_n", "_c", F.coalesce("component", "_id").alias("_of")))
     centre_of = named.where("_id = _c").select("_key", F.col("_of").alias("_cof"))
-    apart = (named.join(centre_of, "_key").where("_of != _cof")
-             .select("_key", F.col("_id").alias("_x"), F.col("_n").alias("_xn"), F.col("_of").alias("_xof")))
-    rest = (apart.join(named, (apart["_key"] == named["_key"]) & (F.col("_xof") != F.col("_of"))
-                       & (F.col("_id") != F.col("_c")) & fits("_xn", "_n"))
+    named = cut_lineage(named.join(centre_of, "_key"), "buckets")
+    apart = named.where("_of != _cof")
+    few = apart.where(F.col("_rows") <= FEW).select(
+        "_key", F.col("_id").alias("_x"), F.col("_n").alias("_xn"), F.col("_of").alias("_xof"))
+    rest = (few.join(named.where(F.col("_rows") <= FEW), "_key")
+            .where((F.col("_xof") != F.col("_of")) & (F.col("_id") != F.col("_c")) & fits("_xn", "_n"))
             .select(F.least("_x", "_id").alias("_x"), F.greatest("_x", "_id").alias("_y")).distinct())
-    more = cut_lineage(_confirmed(rest, sets, percent), "links")
+    blocks = F.ceil(F.col("_rows") / BLOCK).cast("int")
+    dealt = lambda side, own, other: side.where(F.col("_rows") > FEW).withColumns({
+        own: F.pmod(F.xxhash64("_id"), blocks).cast("int"), other: F.explode(F.sequence(F.lit(0), blocks - 1)),
+        "_apart": F.lit(own == "_i")}).select("_key", "_i", "_j", "_apart", "_id", "_of")
+    crowded = (dealt(apart, "_i", "_j").unionByName(dealt(named.join(
+        apart.select("_key").distinct(), "_key", "left_semi"), "_j", "_i")).join(sets, "_id"))
+    more = cut_lineage(_confirmed(rest, sets, percent).unionByName(
+        crowded.groupBy("_key", "_i", "_j").applyInArrow(_block_links(percent), "_x long, _y long")), "links")
     if not more.isEmpty():
         linked = components(links.unionByName(more), "_x", "_y")
 
