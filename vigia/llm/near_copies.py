@@ -163,7 +163,7 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: st
     content = ["_n", "_mark1", "_mark2"]
     classes = (sketches.where("_n > 0 AND _id IS NOT NULL").groupBy(content).agg(F.min("_id").alias("_rep")))
     members = cut_lineage(sketches.select("_id", *content).join(classes, content, "left")
-                          .select("_id", "_n", F.coalesce("_rep", "_id").alias("_rep")), "members")
+                          .select("_id", "_n", F.when(F.col("_id").isNotNull(), F.coalesce("_rep", "_id")).alias("_rep")), "members")
 
     reps = members.where("_id = _rep AND _n > 0").select("_id").distinct()
     rows = (sketches.select("_id", "_n", F.explode("_keys").alias("_key")).join(reps, "_id", "left_semi"))

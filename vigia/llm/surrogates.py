@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from vigia.session import bounded_broadcast, cut_lineage
 
 _MALE, _FEMALE = "Mr|Herr|Monsieur|Señor|Sr|Господин|Κύριος", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"
-_NAME = r"[^\W\d_a-zà-öø-ÿа-яα-ω][^\W\d_A-ZÀ-ÖØ-Þ]+"
+_CAPITAL = r"[^\W\d_a-zà-öø-ÿа-яα-ω]"
+_NAME = rf"(?:{_CAPITAL}[^\W\d_A-ZÀ-ÖØ-Þ]+|{_CAPITAL}{{2,}})"
 _ENTITY = re.compile("|".join((
     r"(?P<email>(?<![\w.+-])[\w.+-]++@(?:[\w-]+\.)+[A-Za-z]{2,}(?![\w-]))",
     r"(?P<secret>(?<=token = \")[^\s\"]{8,}|(?<=key = \")[^\s\"]{8,}|(?<=secret = \")[^\s\"]{8,}"
@@ -188,7 +189,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     found = cut_lineage(docs.select(F.col(id_col).alias("_id"), text_col)
                         .mapInArrow(find, f"_id {kind_of_id}, kind string, value string"), "mentions")
     redraws = _checked_draws(found.select("kind", "value").distinct(), key)
-    by_doc = found.join(redraws, ["kind", "value"]).groupBy("_id").agg(
+    by_doc = found.join(redraws, ["kind", "value"]).groupBy(F.col("_id").alias("_mentioned_in")).agg(
         F.collect_set(F.concat_ws("\n", "kind", "attempt", "value")).alias("_redraw"))
 
     where = docs.columns.index(text_col)
@@ -212,5 +213,5 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = docs.schema if not count_col else type(docs.schema)([*docs.schema.fields]).add(count_col, T.IntegerType())
-    joined = docs.join(bounded_broadcast(by_doc), docs[id_col].eqNullSafe(by_doc["_id"]), "left").drop("_id")
+    joined = docs.join(bounded_broadcast(by_doc), docs[id_col].eqNullSafe(by_doc["_mentioned_in"]), "left").drop("_mentioned_in")
     return joined.mapInArrow(replace, schema)
