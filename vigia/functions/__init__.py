@@ -1,46 +1 @@
 """Column expressions: text, ids, dates and labels (all built-in Spark functions)."""
-
-from vigia.functions.cols import as_col
-from vigia.functions.dates import (
-    MONTH_NAMES_PT,
-    clock_hour,
-    in_window,
-    lit_date,
-    month_name_pt,
-    parse_clock,
-    parse_date_either,
-    parse_datetime,
-    parse_day_first,
-    parse_iso_date,
-    report_file,
-    report_folder,
-    report_path_text,
-    report_subject,
-    utc_date,
-)
-from vigia.functions.text import (
-    collapse_ws,
-    composite_key,
-    empty_to_null,
-    fold_name,
-    html_escape,
-    is_eleven_digits,
-    is_empty,
-    normalize_id,
-    prefix_flag,
-    prefix_flag_array,
-    quote,
-    snake_case,
-    strip_accents,
-    strip_id_punctuation,
-    trim_ws,
-)
-
-__all__ = [
-    "MONTH_NAMES_PT", "as_col", "clock_hour", "collapse_ws", "composite_key", "empty_to_null",
-    "fold_name", "html_escape", "in_window", "is_eleven_digits", "is_empty", "lit_date",
-    "month_name_pt", "normalize_id", "parse_clock", "parse_date_either", "parse_datetime",
-    "parse_day_first", "parse_iso_date", "prefix_flag", "prefix_flag_array", "quote",
-    "report_file", "report_folder", "report_path_text", "report_subject", "snake_case",
-    "strip_accents", "strip_id_punctuation", "trim_ws", "utc_date",
-]

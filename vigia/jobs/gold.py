@@ -92,13 +92,8 @@ def write_hit_workbooks(spark: SparkSession, data_dir: str, start=AUDIT_START, e
 
 
 def _gold(spark, data_dir, as_of=AS_OF, days: int = ALERT_DAYS):
-    """Gold rows of the audit span that can be recent for ``as_of``: the scan is limited to
-    dates from ``as_of - days`` on, which the recent filter keeps anyway."""
-    first = max(dt.date.fromisoformat(AUDIT_START), dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days))
-    last = dt.date.fromisoformat(AUDIT_END)
-    if first > last:
-        return watchlist_hits(spark, data_dir, AUDIT_START, AUDIT_END).where(F.lit(False))
-    return watchlist_hits(spark, data_dir, first, last)
+    """Gold rows from ``as_of - days`` on, without an upper bound."""
+    return watchlist_hits(spark, data_dir, dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days), None)
 
 
 def alert_summary(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = ALERT_DAYS,

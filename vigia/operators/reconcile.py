@@ -87,7 +87,10 @@ def compare_numeric(expected: DataFrame, actual: DataFrame, tol: float = 1e-6) -
         return expected.sparkSession.createDataFrame([], schema)
 
     def agg(df: DataFrame, value: str) -> DataFrame:
-        exprs = [fns[s](as_col(n)).cast("double").alias(f"v{i}_{s}") for i, n in enumerate(names) for s in stats]
+        # Integer sums may pass 64 bits.
+        value_of = lambda n, s: as_col(n).cast("decimal(38,0)") if s == "sum" and isinstance(
+            df.schema[n].dataType, T.IntegralType) else as_col(n)
+        exprs = [fns[s](value_of(n, s)).cast("double").alias(f"v{i}_{s}") for i, n in enumerate(names) for s in stats]
         wide = df.agg(*exprs)
         rows = [
             F.struct(F.lit(n).alias("column_name"), F.lit(s).alias("stat"), F.col(f"v{i}_{s}").alias(value))

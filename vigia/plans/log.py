@@ -9,6 +9,8 @@ and the five-part look-up key built from the *original* date text.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +71,8 @@ def conform_log(log: DataFrame, start=None, end=None) -> DataFrame:
     With no window every row with a parseable date is kept. Repeats and
     re-loads are all kept. A window of up to about a year becomes an ``IN``
     list of exact date texts, which Spark pushes into the Parquet scan; the
-    set is exactly the texts that parse to a date in the window.
+    set is exactly the texts that parse to a date in the window. A longer one
+    becomes a condition on the year at the text's end, which is pushed as well.
     """
     typed = typed_log(log)
     if start is not None and end is not None:
@@ -77,6 +80,9 @@ def conform_log(log: DataFrame, start=None, end=None) -> DataFrame:
             typed = typed.where(F.lit(False))
         elif (as_date(end) - as_date(start)).days < _MAX_PUSHED_DAYS:
             typed = typed.where(F.col("date_text").isin(_window_texts(start, end)))
+        else:
+            years = range(as_date(start).year, as_date(end).year + 1)
+            typed = typed.where(reduce(or_, (F.col("date_text").endswith(f"/{y:04d}") for y in years)))
     out = typed.withColumns(
         {
             "event_date": event_date("date_text"),

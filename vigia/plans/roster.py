@@ -120,7 +120,7 @@ def typed_roster(roster: DataFrame) -> DataFrame:
         F.col("nome").alias("name"),
         F.col("cpf").alias("tax_id"),
         F.col("cargo").alias("title"),
-        F.when(F.col("matricula").rlike("^[0-9]+$"), F.col("matricula").try_cast("bigint")).alias("staff_no"),
+        F.when(F.col("matricula").rlike("^[0-9]+\\z"), F.col("matricula").try_cast("bigint")).alias("staff_no"),
         parse_date_either("data_admissao").alias("hired_on"),
         parse_date_either("data_desligamento").alias("left_on"),
         F.when(F.col("status_fa").isNull(), F.lit(None).cast("boolean")).otherwise(status == ACTIVE).alias("active"),

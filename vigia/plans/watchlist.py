@@ -64,7 +64,8 @@ def _match_keys(watchlist: DataFrame, match: str, qualifying_only: bool) -> Data
     _, right_key = MATCHERS[match]
     wl = watchlist.where(not_terminated()) if qualifying_only else watchlist
     keys = wl.select(right_key().alias("_match_key"))
-    return keys.where(F.col("_match_key").isNotNull() & (F.col("_match_key") != ""))
+    # An empty name equals another exactly; an empty folded name or id says nothing.
+    return keys.where(F.col("_match_key").isNotNull() & ((F.col("_match_key") != "") | F.lit(match == "name")))
 
 
 def match_log(
