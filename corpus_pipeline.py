@@ -42,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places the token pieces of all documents, repeated ones included, in sequences of 2048 tokens."""
-    return pack_documents(docs, tokenizer_path(), length=2048)
+    """Places the token ids of all documents, repeated ones included, in sequences of 2048 tokens."""
+    return pack_documents(docs, tokenizer_path(), length=2048, keep_ids=True)
 
 
 STAGES = [
