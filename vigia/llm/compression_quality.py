@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigia.llm import words
+
 _BLOCK = 1024  # bytes compressed at a time, so a dictionary weighs as much in long texts as in short ones
 _PLAIN_SHARE = 0.4  # prose compresses to this share or more; above it the share says nothing
 
@@ -101,6 +103,7 @@ def score(docs: DataFrame, model: CompressionModel, text_col: str = "text",
     """
     kept = [c for c in (docs.columns if columns is None else columns) if c != "score"]
 
+    @words.frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors, w = model.compressors(), np.array(model.weights)
         for batch in batches:

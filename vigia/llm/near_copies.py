@@ -75,6 +75,7 @@ def _band_keys(sketches: np.ndarray) -> np.ndarray:
 
 
 def _sketch_task(shingle: int):
+    @words.frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         donors = _donors()
         for whole in batches:
@@ -96,6 +97,7 @@ def _sketch_task(shingle: int):
 
 
 def _set_task(shingle: int):
+    @words.frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, 1000) for i in range(0, len(whole), 1000)):

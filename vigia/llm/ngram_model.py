@@ -99,6 +99,7 @@ def _count_pairs(bits: int):
         blocks = [_pack(before[a:b], token[a:b], counts[a:b]) for a, b in zip(limits[shards], limits[shards + 1])]
         yield pa.RecordBatch.from_arrays([pa.array(shards.astype(np.int32)), pa.array(blocks, pa.binary())], ["shard", "block"])
 
+    @words.frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for whole in batches:
@@ -247,6 +248,7 @@ def score(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text_col:
     model of single words with add-one smoothing. Perplexity is ``10 ** (-score / n_tokens)``.
     NULL texts are scored as empty ones.
     """
+    @words.frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _Arrays(model.path, "pairs", 1, 64, model.bits)
         singles = _Arrays(model.path, "words", len(_STATS), 48, model.bits)

@@ -119,6 +119,7 @@ class _WordIds:
 
 
 def _piece_task(tokenizer_json: str, length: int, end_id: int, keep_ids: bool):
+    @words.frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _WordIds(tokenizer_json, end_id)
         for whole in batches:

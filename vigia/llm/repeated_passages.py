@@ -47,6 +47,7 @@ def _first_level(window: int):
     half = (window + 1) // 2
     short = (half + 1) // 2
 
+    @words.frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, 500) for i in range(0, len(whole), 500)):
@@ -69,6 +70,7 @@ def _first_level(window: int):
 
 def _full_windows(window: int, half: int):
     """All full windows that hold one of the text's repeated half-length windows."""
+    @words.frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, 500) for i in range(0, len(whole), 500)):
@@ -91,6 +93,7 @@ def _full_windows(window: int, half: int):
 
 def _runs(window: int):
     """Merges the starts of removed windows into runs of words: (from, to) pairs, flat."""
+    @words.frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigia.llm import words
 from vigia.session import bounded_broadcast, cut_lineage
 
 _MALE, _FEMALE = "Mr|Herr|Monsieur|Señor|Sr|Господин|Κύριος", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"
@@ -144,6 +145,7 @@ def rewrite(text: str, surrogate: Callable[[str, str], str], key: bytes) -> tupl
 def _checked_draws(values: DataFrame, key: bytes) -> DataFrame:
     """(kind, value, attempt) of the entities whose first draw clashed, with the attempt that does not."""
     def run(attempt: int):
+        @words.frugal
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in batches:
                 made = [draw(key, k, v, attempt) for k, v in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
@@ -175,6 +177,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     addresses, phone, card, bank account and national id numbers, secrets and tokens, and
     names after a form of address. The result depends on ``key`` and on the values in the texts.
     """
+    @words.frugal
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1)
@@ -194,6 +197,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
 
     where = docs.columns.index(text_col)
 
+    @words.frugal
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, redraws = batch.column(where), batch.column(batch.num_columns - 1)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigia.llm import words
 from vigia.operators.graph import components
 from vigia.session import bounded_broadcast, cut_lineage
 
@@ -37,6 +38,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 def _cells(pivots: dict[int, np.ndarray], radius: float):
     """Assigns each vector to its nearest pivot's cell, and to the cells before it that it may link into."""
+    @words.frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.array([len(v) for v in batch.column(3)], np.int64)

@@ -8,6 +8,9 @@ depend on the bytes alone, so every task and every run agrees on them.
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +24,26 @@ _CHUNK = 1 << 19
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def frugal(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """Makes a task give memory back as soon as it no longer uses it.
+
+    Spark keeps Python workers for later tasks. What the Arrow memory pool and the C library
+    hold in reserve would add to the memory of all that runs on the machine afterwards.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool = pa.default_memory_pool()
+        try:
+            for batch in task(batches):
+                yield batch
+                del batch
+                pool.release_unused()
+        finally:
+            pool.release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+                trim(0)
+    return run
+
+
 def word_array(text: Column) -> Column:
     """The words of a text as an array; NULL and blank texts give an empty array."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
