@@ -288,8 +288,7 @@ QUALIFY row_number() OVER (PARTITION BY lookup_key ORDER BY seq, loaded_at, file
 def duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second and later rows per sequence number, numbered, with an exact-copy flag."""
     typed = logplan.typed_log(_log(spark, data_dir))
-    numbered = numbered_copies(typed, ["seq"], ["loaded_at", "file"])
-    return numbered.where(F.col("copy_no") >= 2).select(
+    return numbered_copies(typed, ["seq"], ["loaded_at", "file"], first=2).select(
         *logplan.LOG_COLUMNS, "copy_no", F.col("first_equal").alias("exact")
     )
 
@@ -313,9 +312,11 @@ def repeats_within_days(spark: SparkSession, data_dir: str, start=AUDIT_START, e
 
     The previous row of a key lies on the same or an earlier date. Only the
     distinct (key, date) pairs go through a window (bounded by the calendar),
-    and the rows of one (key, date) follow each other with 0 days between.
+    and the rows of one (key, date) follow each other with 0 days between. A previous
+    look-up from before ``start - days`` is too old to count, so earlier rows are left out.
     """
-    parsed = _parsed_log(spark, data_dir).where(F.col("event_date").isNotNull())
+    parsed = _parsed_log(spark, data_dir).where(F.col("event_date").between(
+        F.date_sub(F.lit(start).cast("date"), days), F.lit(end).cast("date")))
     parsed = parsed.withColumn("_k", composite_key("actor", "actor_name", "subject_name", "subject_id", sep="\u0001"))
     order = ["time_text", "seq", "loaded_at", "file"]
     days_df = parsed.groupBy("_k", "event_date").agg(F.count(F.lit(1)).alias("_n"))

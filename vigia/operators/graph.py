@@ -1,10 +1,10 @@
 """Iterative operators: repeat a distributed transform until it converges, and
-connected components of a bipartite graph built on it.
+connected components built on it.
 
 Every iteration is a set of joins and map-side combined ``min`` aggregates;
-its result is checkpointed to the shared folder so lineage stays short and a
-lost executor only costs the current iteration. Only a convergence count
-reaches the driver.
+its result is written to the shared folder so lineage stays short and a
+lost executor only costs the current iteration. Only a signature of the
+result reaches the driver.
 """
 
 from __future__ import annotations
@@ -17,23 +17,21 @@ from pyspark.sql import functions as F
 from vigia.session import cut_lineage
 
 
-class NotConverged(RuntimeError):
-    """The iteration did not reach a fixed point within its budget."""
-
-
 def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame],
-            changed: Callable[[DataFrame, DataFrame], int], max_iter: int = 1000) -> tuple[DataFrame, int]:
-    """Applies ``step`` until ``changed(previous, current)`` is 0; returns (result, rounds).
+            signature: Callable[[DataFrame], object]) -> DataFrame:
+    """Applies ``step`` until ``signature`` gives the same value twice in a row.
 
-    Raises ``NotConverged`` instead of returning a partial result.
+    ``signature`` is a small summary, such as a count or a checksum, that changes as long as
+    the result does.
     """
     current = cut_lineage(start)
-    for rounds in range(1, max_iter + 1):
-        nxt = cut_lineage(step(current))
-        if changed(current, nxt) == 0:
-            return nxt, rounds
-        current = nxt
-    raise NotConverged(f"no fixed point after {max_iter} rounds")
+    before = signature(current)
+    while True:
+        current = cut_lineage(step(current))
+        after = signature(current)
+        if after == before:
+            return current
+        before = after
 
 
 def components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -45,15 +43,13 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     edges no longer change: each step links neighbours to the smallest node in sight, so the
     rounds grow far more slowly than the longest chain. NULL ends and self-links are ignored.
     """
-    pairs = cut_lineage(edges.select(F.greatest(a, b).alias("_u"), F.least(a, b).alias("_v"))
-                        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("_u") != F.col("_v"))).distinct(),
-                        "edges")
+    pairs = edges.select(F.greatest(a, b).alias("_u"), F.least(a, b).alias("_v")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("_u") != F.col("_v"))).distinct()
 
-    def signature(df: DataFrame):
+    def checksum(df: DataFrame):
         return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("_u", "_v").cast("decimal(38,0)"))).first()
 
-    before = signature(pairs)
-    while before[0]:
+    def stars(pairs: DataFrame) -> DataFrame:
         both = pairs.unionByName(pairs.select(F.col("_v").alias("_u"), F.col("_u").alias("_v")))
         nearest = both.groupBy("_u").agg(F.min("_v").alias("_m")).select("_u", F.least("_u", "_m").alias("_m"))
         large = both.where(F.col("_v") > F.col("_u")).join(nearest, "_u").select(
@@ -61,49 +57,28 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
         smallest = large.groupBy("_u").agg(F.min("_v").alias("_m"))
         small = large.join(smallest, "_u").where(F.col("_v") != F.col("_m")).select(
             F.col("_v").alias("_u"), F.col("_m").alias("_v"))
-        pairs = cut_lineage(small.unionByName(smallest.withColumnRenamed("_m", "_v")).distinct(), "edges")
-        after = signature(pairs)
-        if after == before:
-            break
-        before = after
-    return pairs.select(F.col("_u").alias("node"), F.col("_v").alias("component"))
+        return small.unionByName(smallest.withColumnRenamed("_m", "_v")).distinct()
 
+    return iterate(pairs, stars, checksum).select(F.col("_u").alias("node"), F.col("_v").alias("component"))
 
-def bipartite_components(edges: DataFrame, left: str, right: str, left_nodes: DataFrame | None = None,
-                         max_iter: int = 1000) -> tuple[DataFrame, DataFrame]:
-    """Connected components of a bipartite graph; each component is labelled with its
-    smallest left node.
+
+def bipartite_components(edges: DataFrame, left: str, right: str,
+                         left_nodes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Connected components of a bipartite graph of text nodes; each component is labelled
+    with its smallest left node.
 
     ``edges`` holds (left, right) pairs; ``left_nodes`` may add isolated left
     nodes. Returns (left labels, right labels) as (node, label) frames.
-    Independent of processing order: the label is a minimum.
     """
-    e = cut_lineage(edges.select(F.col(left).alias("_a"), F.col(right).alias("_b")).distinct())
+    # The prefix keeps the sides apart and sorts left nodes first.
+    e = cut_lineage(edges.select(F.concat(F.lit("0"), left).alias("_a"), F.concat(F.lit("1"), right).alias("_b")).distinct())
     nodes = e.select("_a")
     if left_nodes is not None:
-        nodes = nodes.unionByName(left_nodes.select(F.col(left).alias("_a")))
-    # Start from one propagation round: each left node takes the smallest left
-    # node sharing a right node with it.
-    first = e.join(e.groupBy("_b").agg(F.min("_a").alias("_label")), "_b").groupBy("_a").agg(
-        F.min("_label").alias("_label")
-    )
-    labels = nodes.distinct().join(first, "_a", "left").select(
-        "_a", F.coalesce("_label", "_a").alias("_label")
-    )
-
-    def step(la: DataFrame) -> DataFrame:
-        lb = e.join(la, "_a").groupBy("_b").agg(F.min("_label").alias("_label"))
-        back = e.join(lb, "_b").groupBy("_a").agg(F.min("_label").alias("_label"))
-        return la.unionByName(back).groupBy("_a").agg(F.min("_label").alias("_label"))
-
-    def changed(prev: DataFrame, cur: DataFrame) -> int:
-        return prev.join(cur.withColumnRenamed("_label", "_new"), "_a").where(
-            F.col("_label") != F.col("_new")
-        ).limit(1).count()
-
-    la, _ = iterate(labels, step, changed, max_iter)
-    lb = e.join(la, "_a").groupBy("_b").agg(F.min("_label").alias("_label"))
+        nodes = nodes.unionByName(left_nodes.select(F.concat(F.lit("0"), left).alias("_a")))
+    linked = components(e, "_a", "_b")
+    text = lambda c: F.substring(c, 2, 2**31 - 1)
     return (
-        la.select(F.col("_a").alias(left), F.col("_label").alias("label")),
-        lb.select(F.col("_b").alias(right), F.col("_label").alias("label")),
+        nodes.distinct().join(linked, F.col("_a") == F.col("node"), "left").select(
+            text("_a").alias(left), text(F.coalesce("component", "_a")).alias("label")),
+        linked.where(F.col("node").startswith("1")).select(text("node").alias(right), text("component").alias("label")),
     )

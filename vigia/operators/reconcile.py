@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from vigia.functions.cols import as_col
 from vigia.operators.quality import one_row
+from vigia.operators.windows import repeat_rows
 
 
 def compare_row_counts(expected: DataFrame, actual: DataFrame) -> DataFrame:
@@ -134,9 +135,9 @@ def multiset_diff(left: DataFrame, right: DataFrame, cols: Sequence[str], left_t
     surplus = counts.where(F.col("_nl") != F.col("_nr")).select(
         *[as_col(c) for c in cols],
         F.when(F.col("_nl") > F.col("_nr"), F.lit(left_tag)).otherwise(F.lit(right_tag)).alias(side),
-        F.abs(F.col("_nl") - F.col("_nr")).cast("int").alias("_m"),
+        F.abs(F.col("_nl") - F.col("_nr")).alias("_m"),
     )
-    return surplus.select(side, *[as_col(c) for c in cols], F.explode(F.array_repeat(F.lit(0), F.col("_m"))).alias("_x")).drop("_x")
+    return repeat_rows(surplus, "_m").select(side, *[as_col(c) for c in cols])
 
 
 def whole_row_diff(expected: DataFrame, actual: DataFrame, cols: Sequence[str]) -> DataFrame:

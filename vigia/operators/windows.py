@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vigia.functions.cols import as_col
 from vigia.session import cut_lineage
 
+COPIES_PER_BLOCK = 10_000
 
 def _others(df: DataFrame, used: Sequence[str]) -> list[str]:
     return [c for c in df.columns if c not in used]
@@ -39,6 +40,19 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     )
 
 
+def repeat_rows(df: DataFrame, times: str, name: str = "_nth") -> DataFrame:
+    """Every row as often as its column ``times`` says, numbered from 0 in ``name``.
+
+    The copies of a row are cut into blocks, and the blocks are dealt over all tasks before
+    they are expanded. So a row with a great many copies fills neither a task nor an array.
+    """
+    blocks = df.withColumn("_block", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.col(times).cast("long") - 1, F.lit(COPIES_PER_BLOCK).cast("long"))))
+    end = F.least(F.col("_block") + COPIES_PER_BLOCK, F.col(times).cast("long")) - 1
+    return blocks.repartition(*[as_col(c) for c in blocks.columns]).withColumn(
+        name, F.explode(F.sequence("_block", end))).drop("_block")
+
+
 def later_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Second and later rows per key in ``order_by`` order, each with its multiplicity.
 
@@ -58,16 +72,12 @@ def later_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
     joined = counted.join(firsts, cond, "inner")
     is_first = packed.eqNullSafe(F.col("_first"))
     mult = F.col("_n") - F.when(is_first, 1).otherwise(0)
-    return (
-        joined.withColumn("_m", mult)
-        .where(F.col("_m") > 0)
-        .withColumn("_rep", F.explode(F.array_repeat(F.lit(0), F.col("_m").cast("int"))))
-        .select(*cols)
-    )
+    repeats = joined.withColumn("_m", mult).where(F.col("_m") > 0).select(*cols, "_m")
+    return repeat_rows(repeats, "_m").select(*cols)
 
 
-def numbered_copies(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Every row with ``copy_no`` (1, 2, ...) in ``order_by`` order within its key.
+def numbered_copies(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], first: int = 1) -> DataFrame:
+    """Every row with ``copy_no`` (1, 2, ...) in ``order_by`` order within its key, from ``first`` on.
 
     Also adds ``first_equal``: the row equals the key's first row in every column.
     Copies are collapsed before the window, so the window sorts distinct rows
@@ -86,11 +96,13 @@ def numbered_copies(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
             "_pos": F.row_number().over(w),
         }
     )
-    return ranked.select(
-        *cols,
-        F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_n"))).alias("copy_no"),
-        (F.col("_pos") == 1).alias("first_equal"),
-    ).withColumn("copy_no", F.col("copy_no").cast("int"))
+    start = F.greatest(F.col("_before") + 1, F.lit(first))
+    wanted = ranked.select(
+        *cols, (F.col("_pos") == 1).alias("first_equal"), start.alias("_start"),
+        (F.col("_before") + F.col("_n") - start + 1).alias("_m"),
+    ).where(F.col("_m") > 0)
+    return repeat_rows(wanted, "_m").select(
+        *cols, (F.col("_start") + F.col("_nth")).cast("int").alias("copy_no"), "first_equal")
 
 
 def running_total(df: DataFrame, value: str, by: Sequence[str], order_by: Sequence[str],

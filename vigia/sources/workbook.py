@@ -49,7 +49,9 @@ _WB_RELS = (
     'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
     'Target="worksheets/sheet1.xml"/></Relationships>'
 )
-_INVALID_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+# Characters that a cell holds as _xHHHH_, and text that would be read as such.
+_CODED = re.compile("[\\x00-\\x08\\x0b-\\x1f\\ufffe\\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_CODE = re.compile("_x([0-9A-Fa-f]{4})_")
 MAX_SHEET_ROWS = 1_048_575  # data rows a sheet can hold below its header
 
 
@@ -65,12 +67,14 @@ def _col_name(i: int) -> str:
 def _cell(ref: str, value) -> str:
     if value is None:
         return ""
-    text = _INVALID_XML.sub("", str(value))
+    text = _CODED.sub(lambda m: f"_x{ord(m[0]):04X}_", str(value))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
 
 
 def workbook_bytes(sheet: str, headers: Sequence[str], rows: Iterable[Sequence]) -> bytes:
     """An .xlsx file with one sheet: a header row and the rows as text cells (None: empty)."""
+    if not 0 < len(sheet) <= 31 or re.search(r"[\[\]:*?/\\]", sheet):
+        raise ValueError(f"{sheet!r} cannot name a sheet: use 1 to 31 characters without []:*?/\\")
     parts = []
     for r, values in enumerate([list(headers), *rows], start=1):
         cells = "".join(_cell(f"{_col_name(c)}{r}", v) for c, v in enumerate(values))
@@ -84,7 +88,7 @@ def workbook_bytes(sheet: str, headers: Sequence[str], rows: Iterable[Sequence])
         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
         '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
         'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-        f'<sheets><sheet name="{escape(sheet[:31])}" sheetId="1" r:id="rId1"/></sheets></workbook>'
+        f'<sheets><sheet name="{escape(sheet, {chr(34): "&quot;"})}" sheetId="1" r:id="rId1"/></sheets></workbook>'
     )
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
@@ -137,7 +141,7 @@ def sheet_rows(data: bytes, sheet: str | None = None) -> list[list[str | None]]:
                     text = None if v is None else v.text
                     if kind == "s" and text is not None:
                         text = shared[int(text)]
-                values[_col_index(c.get("r"))] = text if text != "" else None
+                values[_col_index(c.get("r"))] = _CODE.sub(lambda m: chr(int(m[1], 16)), text) if text else None
             width = max(values) + 1 if values else 0
             rows.append([values.get(i) for i in range(width)])
         return rows
