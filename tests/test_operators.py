@@ -241,3 +241,36 @@ def test_rule_builders_and_cardinality(spark, people):
     dim = spark.createDataFrame([("SP",), ("SP",), ("RJ",)], "uf string")
     dist = {r["matches"]: r["rows"] for r in join_cardinality(people, dim, F.col("uf"), F.col("uf")).collect()}
     assert dist == {2: 2, 1: 1, 0: 3}
+
+
+def test_many_copies_are_dealt_in_blocks(spark):
+    from vigia.operators.windows import COPIES_PER_BLOCK, repeat_rows
+
+    n = 2 * COPIES_PER_BLOCK + 3
+    rows = spark.createDataFrame([("a", n), (None, 1), ("b", COPIES_PER_BLOCK)], "k string, n long")
+    found = repeat_rows(rows, "n").groupBy("k").agg({"_nth": "max", "*": "count"}).collect()
+    assert {r["k"]: (r["max(_nth)"], r["count(1)"]) for r in found} == {
+        "a": (n - 1, n), None: (0, 1), "b": (COPIES_PER_BLOCK - 1, COPIES_PER_BLOCK)}
+
+
+def test_cells_keep_control_characters():
+    import pytest
+
+    from vigia.sources.workbook import sheet_rows, workbook_bytes
+
+    # Made-up cells with characters that XML cannot hold, and text that looks like their code.
+    cells = ["a\x00b\x1f", "line\r\nbreak\t", "_x0041_ stays", " <&> ", None]
+    assert sheet_rows(workbook_bytes("S", list("abcde"), [[*cells, "end"]]))[1] == [*cells, "end"]
+    with pytest.raises(ValueError):
+        workbook_bytes("s" * 32, ["a"], [])
+
+
+def test_clusters_follow_long_chains(spark):
+    from vigia.operators.graph import bipartite_components
+
+    chain = [(f"l{i:03d}", f"r{j:03d}") for i in range(60) for j in (i, i + 1)]
+    edges = spark.createDataFrame([*chain, ("x", "y")], "l string, r string")
+    left, right = bipartite_components(edges, "l", "r", spark.createDataFrame([("alone",)], "l string"))
+    labels = {r.l: r.label for r in left.collect()}
+    assert labels == {f"l{i:03d}": "l000" for i in range(60)} | {"x": "x", "alone": "alone"}
+    assert {r.label for r in right.where("r <> 'y'").collect()} == {"l000"} and right.count() == 62
