@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.dates import report_file
-from vigia.jobs.audit import conformed, watchlist, watchlist_hits
+from vigia.jobs.audit import AUDIT_PARAM_RUNS_SQL, audit_param_runs, conformed, watchlist, watchlist_hits
 from vigia.jobs.params import ALERT_DAYS, AS_OF, AUDIT_END, AUDIT_START, REPORT_ROOT
 from vigia.jobs.sql_common import GOLD_COLS_SQL, PARSED_LOG_CTE, QUALIFYING_SQL, WATCHLIST_CTE, conformed_cte
 from vigia.operators.sinks import read_csv_typed, replace_window, write_by_group, write_clustered, write_csv
 from vigia.plans import alerts
 from vigia.plans.daily import run_daily
 from vigia.plans.log import GOLD_COLUMNS
-from vigia.session import read_table, work_path
+from vigia.session import bounded_broadcast, read_table, work_path
 from vigia.sources.workbook import write_workbooks
 
 # Runs used to build the history: an early window, an overlapping later one, and a rerun.
@@ -158,3 +158,33 @@ SELECT CASE WHEN CAST(hits AS DOUBLE) > 0 THEN 'TRIGGERED' ELSE 'OK' END AS stat
     || CAST(distinct_users AS VARCHAR) || ' usuario(s), ' || CAST(distinct_ids AS VARCHAR)
     || ' CPF(s) distintos. Relatorio: ' || report_path END AS message
 FROM s"""
+
+
+def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert of every audit setup on each day of its span: hits, users and state.
+
+    Hits are counted per setup, date and user first, so only these counts meet the days whose
+    alert covers them.
+    """
+    params = read_table(spark, data_dir, "audit_params").where("start_date <= end_date").select(
+        F.col("param_id").cast("int").alias("param_id"), "start_date", "end_date", "export_days")
+    daily = audit_param_runs(spark, data_dir).groupBy("param_id", "event_date", "actor").agg(F.count(F.lit(1)).alias("_n"))
+    last = F.least(F.date_add("event_date", F.col("export_days").cast("int")), "end_date")
+    counts = (daily.join(bounded_broadcast(params), "param_id").where("export_days >= 0")
+              .select("param_id", "actor", "_n", F.explode(F.sequence("event_date", last)).alias("as_of"))
+              .groupBy("param_id", "as_of", "actor").agg(F.sum("_n").alias("_n"))
+              .groupBy("param_id", "as_of").agg(F.sum("_n").alias("hits"), F.count("actor").alias("distinct_users")))
+    days = params.select("param_id", F.explode(F.sequence("start_date", "end_date")).alias("as_of"))
+    return days.join(counts, ["param_id", "as_of"], "left").select(
+        "param_id", "as_of", F.coalesce("hits", F.lit(0)).alias("hits"),
+        F.coalesce("distinct_users", F.lit(0)).alias("distinct_users"),
+        F.when(F.col("hits") > 0, "TRIGGERED").otherwise("OK").alias("state"))
+
+
+ALERT_BACKTEST_SQL = f"""WITH runs AS ({AUDIT_PARAM_RUNS_SQL}),
+days AS (SELECT param_id, export_days, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS as_of
+         FROM audit_params WHERE start_date <= end_date)
+SELECT CAST(d.param_id AS INTEGER) AS param_id, d.as_of, CAST(count(r.param_id) AS BIGINT) AS hits,
+  CAST(count(DISTINCT r.actor) AS BIGINT) AS distinct_users, CASE WHEN count(r.param_id) > 0 THEN 'TRIGGERED' ELSE 'OK' END AS state
+FROM days d LEFT JOIN runs r ON r.param_id = d.param_id AND r.event_date BETWEEN d.as_of - d.export_days AND d.as_of
+GROUP BY d.param_id, d.as_of"""

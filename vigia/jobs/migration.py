@@ -169,3 +169,40 @@ SELECT "check", CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FRO
 UNION ALL
 SELECT 'overall', CAST(count(*) FILTER (WHERE failures > 0) AS BIGINT), count(*) FILTER (WHERE failures > 0) = 0
 FROM checks"""
+
+
+def legacy_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of a look-up that differ between the legacy export and the migrated month, field by field.
+
+    Distinct rows of both sides are gathered per sequence number, in one exchange. Columns are
+    compared as sets of text, so repeated rows change nothing.
+    """
+    fields = [c for c in logplan.LOG_COLUMNS if c != "seq"]
+    as_text = {c: F.col(c).cast("string") for c in fields} | {
+        "loaded_at": F.date_format(F.to_utc_timestamp("loaded_at", F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS")}
+    expected, actual = (side.select(F.col("seq").cast("bigint").alias("seq"), F.lit(i).alias("_side"),
+                                    F.struct(*(as_text[c].alias(c) for c in fields)).alias("_row"))
+                        for i, side in enumerate(legacy_sides(spark, data_dir)))
+    rows = expected.unionByName(actual).where(F.col("seq").isNotNull()).groupBy("seq").agg(
+        *(F.collect_set(F.when(F.col("_side") == i, F.col("_row"))).alias(name) for i, name in enumerate(("_e", "_a"))))
+    values = lambda side, c: F.sort_array(F.array_distinct(F.col(f"{side}.{c}")))
+    changes = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), values("_e", c).alias("expected_values"),
+                                           values("_a", c).alias("actual_values")) for c in fields)))
+    return (rows.where((F.size("_e") > 0) & (F.size("_a") > 0) & (F.sort_array("_e") != F.sort_array("_a")))
+            .select("seq", changes.alias("_c")).select("seq", "_c.*")
+            .where(F.col("expected_values") != F.col("actual_values")))
+
+
+def _long_sql(table: str, side: int) -> str:
+    """(seq, column, side, text) of every value of a table in the log's layout."""
+    text = lambda c: f"strftime({c}, '%Y-%m-%d %H:%M:%S.%f')" if c == "loaded_at" else f"CAST({c} AS VARCHAR)"
+    return " UNION ALL ".join(f"SELECT seq, '{c}' AS c, {side} AS side, {text(c)} AS v FROM {table}"
+                              for c in logplan.LOG_COLUMNS if c != "seq")
+
+
+LEGACY_VALUE_CHANGES_SQL = f"""WITH {_ACTUAL_CTE},
+v AS (SELECT DISTINCT * FROM ({_long_sql('legacy_export', 0)} UNION ALL {_long_sql('a', 1)})),
+s AS (SELECT seq, c, list(v ORDER BY v NULLS FIRST) FILTER (WHERE side = 0) AS e,
+        list(v ORDER BY v NULLS FIRST) FILTER (WHERE side = 1) AS a FROM v GROUP BY seq, c)
+SELECT CAST(seq AS BIGINT) AS seq, c AS column_name, e AS expected_values, a AS actual_values
+FROM s WHERE e IS NOT NULL AND a IS NOT NULL AND e IS DISTINCT FROM a"""

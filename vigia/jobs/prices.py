@@ -6,7 +6,7 @@ combined), grouped by category and month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.operators.aggregate import correlation_matrix as corr_matrix
@@ -137,3 +137,58 @@ IMPUTE_QUANTITIES_SQL = """SELECT quote_id, item_code, category, region, outlet,
   coalesce(quantity, (SELECT median(quantity) FROM price_quotes)) AS quantity, unit
 FROM price_quotes"""
 
+
+def price_index_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly chained Fisher index of the whole survey, of each category and of each region.
+
+    Quotes are summed once per item, month, category and region; the three kinds of series
+    are made from these sums. A series links each month with its previous month that has quotes.
+    """
+    sums = _quotes(spark, data_dir).groupBy("category", "region", "item_code", "period").agg(
+        F.sum("price").alias("_paid"), F.count("price").alias("_prices"), F.sum("quantity").alias("_q"))
+    series = F.explode(F.array(*(F.struct(F.lit(level).alias("level"), group.alias("group_value")) for level, group in (
+        ("total", F.lit(None).cast("string")), ("category", F.col("category")), ("region", F.col("region"))))))
+    key = ["level", "_group"]
+    items = (sums.select("*", series.alias("_s")).select("*", "_s.*")
+             .where((F.col("level") != "region") | F.col("group_value").isNotNull())
+             .withColumn("_group", F.coalesce("group_value", F.lit("")))
+             .groupBy(*key, "item_code", "period")
+             .agg((F.sum("_paid").cast("double") / F.nullif(F.sum("_prices"), F.lit(0))).alias("p1"), F.sum("_q").alias("q1")))
+    months = items.select(*key, "period").distinct().withColumn(
+        "_before", F.lag("period").over(Window.partitionBy(*key).orderBy("period")))
+    by_item = Window.partitionBy(*key, "item_code").orderBy("period")
+    linked = F.lag("period").over(by_item) == F.col("_before")
+    pairs = items.join(months, [*key, "period"]).withColumns({
+        "p0": F.when(linked, F.lag("p1").over(by_item)), "q0": F.when(linked, F.lag("q1").over(by_item))})
+    both = F.col("p0").isNotNull() & F.col("q0").isNotNull() & F.col("p1").isNotNull() & F.col("q1").isNotNull()
+    total = lambda p, q: F.sum(F.when(both, F.col(p) * F.col(q)))
+    links = pairs.groupBy(*key, "period").agg(
+        F.count_if(both).alias("items"), total("p1", "q0").alias("_10"), total("p0", "q0").alias("_00"),
+        total("p1", "q1").alias("_11"), total("p0", "q1").alias("_01"))
+    positive = (F.col("_10") > 0) & (F.col("_00") > 0) & (F.col("_11") > 0) & (F.col("_01") > 0)
+    link = F.when(positive, F.sqrt(F.col("_10") / F.col("_00") * F.col("_11") / F.col("_01")))
+    so_far = Window.partitionBy(*key).orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return links.withColumn("link", link).select(
+        "level", F.when(F.col("level") != "total", F.col("_group")).alias("group_value"), "period",
+        F.col("items").cast("bigint").alias("items"), "link",
+        (100 * F.product(F.coalesce("link", F.lit(1.0))).over(so_far)).alias("index_value"))
+
+
+PRICE_INDEX_SERIES_SQL = """WITH s AS (
+  SELECT 'total' AS level, NULL::VARCHAR AS g, item_code, period, price, quantity FROM price_quotes UNION ALL
+  SELECT 'category', category, item_code, period, price, quantity FROM price_quotes UNION ALL
+  SELECT 'region', region, item_code, period, price, quantity FROM price_quotes WHERE region IS NOT NULL),
+i AS (SELECT level, g, item_code, period, avg(price::DOUBLE) AS p, sum(quantity) AS q FROM s GROUP BY ALL),
+m AS (SELECT level, g, period, lag(period) OVER (PARTITION BY level, g ORDER BY period) AS before
+      FROM (SELECT DISTINCT level, g, period FROM i)),
+t AS (SELECT m.level, m.g, m.period, count(b.p) AS items, sum(c.p * b.q) AS s10, sum(b.p * b.q) AS s00,
+        sum(c.p * c.q) FILTER (WHERE b.p IS NOT NULL) AS s11, sum(b.p * c.q) AS s01
+      FROM m LEFT JOIN i c ON c.level = m.level AND c.g IS NOT DISTINCT FROM m.g AND c.period = m.period
+        AND c.p IS NOT NULL AND c.q IS NOT NULL
+      LEFT JOIN i b ON b.level = m.level AND b.g IS NOT DISTINCT FROM m.g AND b.period = m.before
+        AND b.item_code = c.item_code AND b.p IS NOT NULL AND b.q IS NOT NULL
+      GROUP BY ALL),
+l AS (SELECT *, CASE WHEN s10 > 0 AND s00 > 0 AND s11 > 0 AND s01 > 0 THEN sqrt(s10 / s00 * s11 / s01) END AS link FROM t)
+SELECT level, g AS group_value, period, CAST(items AS BIGINT) AS items, link,
+  100 * product(coalesce(link, 1)) OVER (PARTITION BY level, g ORDER BY period) AS index_value
+FROM l"""
