@@ -245,6 +245,19 @@ def test_personal_data_is_replaced_consistently(spark, nothing):
     assert replace_personal_data(nothing, b"k").count() == 0
 
 
+def test_secrets_of_few_forms_get_surrogates(spark):
+    # The passwords are made up for this test.
+    secrets = [*(f"-------{d}" for d in range(10)), "!@#$%^&*", "?!?!?!?!", "abcd-1234-efgh"]
+    texts = ['password = "********"', *(f'password = "{s}"' for s in secrets)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = dict(replace_personal_data(docs, b"k", count_col="n").select("doc_id", "text").collect())
+    assert out[0] == texts[0]
+    made = [re.fullmatch('password = "([^"]*)"', out[i + 1])[1] for i in range(len(secrets))]
+    assert len(set(made)) == len(secrets) and not set(made) & set(secrets)
+    assert [len(m) for m in made] == [len(s) for s in secrets]
+    assert re.fullmatch("[a-z]{4}-[0-9]{4}-[a-z]{4}", made[-1])
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.net/en/1?x", "http://EXAMPLE.net/de", "https://example.com/de/", "https://notexample.com/de/", None, "no scheme",
             "ftp://x.org/fr/a#b", "http://x.org/Casino/", "http://net/", "http://net", "http://x.org/casinos", "http://a.example.net/en/1?x"]

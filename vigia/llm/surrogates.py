@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -53,6 +54,8 @@ _GIVEN = {
 }
 _SOUNDS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу"), "greek": ("βγδζκλμνπρστ", "αειο")}
 
+MOST_DRAWS = 100  # with half of a format's values free, a billion entities need about 30
+
 
 def _script(text: str) -> str:
     c = next((c for c in text if c.isalpha()), "a")
@@ -64,6 +67,16 @@ def _luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def _forms(secret: str) -> int:
+    """How many secrets have letters, digits and other characters in the same places."""
+    return 26 ** sum(map(str.isalpha, secret)) * 10 ** sum(map(str.isdigit, secret))
+
+
+def _is_mask(secret: str) -> bool:
+    """Whether a value such as ``********`` only stands where a secret was."""
+    return len(set(secret)) == 1 and not secret[0].isalnum()
+
+
 def canonical(kind: str, found: str) -> str:
     """The value that all mentions of one entity share."""
     if kind == "phone":
@@ -85,6 +98,8 @@ def draw(key: bytes, kind: str, value: str, attempt: int) -> str:
         return word(_script(value), 4)
     if kind == "ip":
         return ".".join(str(rng.randrange(1, 255)) for _ in range(4))
+    if kind == "secret" and (attempt > 3 or _forms(value) < 1_000_000):
+        return "".join(rng.choice(string.ascii_letters + string.digits) for _ in value)
     letters = "abcdef" if kind == "secret" and re.fullmatch("[0-9a-fA-F]+", value) else "abcdefghijklmnopqrstuvwxyz"
     keep = 2 if kind == "iban" else 0  # the country
     made = value[:keep] + "".join(
@@ -108,6 +123,8 @@ def mentions(text: str) -> Iterator[tuple[int, int, str, str]]:
     at = 0
     for line in text.split("\n"):
         for m in _ENTITY.finditer(line) if _LINE_HINT.search(line) else ():
+            if m.lastgroup == "secret" and _is_mask(m[0]):
+                continue
             if m.lastgroup != "name":
                 yield at + m.start(), at + m.end(), m.lastgroup, m[0]
                 continue
@@ -135,7 +152,7 @@ def rewrite(text: str, surrogate: Callable[[str, str], str], key: bytes) -> tupl
             made = surrogate(kind, value)
             if kind == "surname":
                 made = made.upper() if found.isupper() else made.capitalize()
-            elif kind not in ("email", "ip"):
+            elif kind not in ("email", "ip", "secret"):
                 made = _in_format(found, made)
         out += text[at:start], made
         at, n = end, n + 1
@@ -166,6 +183,8 @@ def _checked_draws(values: DataFrame, key: bytes) -> DataFrame:
         if waiting.isEmpty():
             return settled.where("attempt > 0").select("kind", "value", "attempt")
         attempt += 1
+        if attempt == MOST_DRAWS:
+            raise ValueError(f"the texts hold nearly all values of a format, so none is free for {waiting.first()['kind']} values")
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text",
