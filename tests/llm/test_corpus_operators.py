@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -258,6 +259,17 @@ def test_secrets_of_few_forms_get_surrogates(spark):
     assert re.fullmatch("[a-z]{4}-[0-9]{4}-[a-z]{4}", made[-1])
 
 
+def test_given_names_stay_apart(spark):
+    # Made-up people. With this many names, some of the first draws are the same.
+    names = ["".join(p).capitalize() for p in itertools.product("bdfgk", "aeiou", "lmnrs", "aeiou", "lmnrst")]
+    people = [f"{form} {n} Weber" for form in ("Mr", "Mrs") for n in ["Adam", "Anna", "Paul", "Tom", *names]]
+    docs = spark.createDataFrame(list(enumerate(people)), "doc_id long, text string")
+    made = [r.text.split() for r in replace_personal_data(docs, b"k").collect()]
+    given = {(form, name) for form, name, _ in made}
+    assert len(given) == len(people) and len({surname for *_, surname in made}) == 1
+    assert not given & {tuple(p.split()[:2]) for p in people}
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.net/en/1?x", "http://EXAMPLE.net/de", "https://example.com/de/", "https://notexample.com/de/", None, "no scheme",
             "ftp://x.org/fr/a#b", "http://x.org/Casino/", "http://net/", "http://net", "http://x.org/casinos", "http://a.example.net/en/1?x"]

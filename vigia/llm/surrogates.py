@@ -45,14 +45,11 @@ _ENTITY = re.compile("|".join((
 _HINT = rf'[0-9@]|AKIA|[a-f]{{32}}|[A-F]{{32}}|= "|(?:{_MALE}|{_FEMALE})\.? '
 _LINE_HINT = re.compile(_HINT)
 
-# Given names by script and gender, and the syllables that surnames are made of.
-_GIVEN = {
-    "latin": (("Adam", "Daniel", "David", "Leon", "Martin", "Oscar", "Robert", "Simon", "Thomas", "Victor"),
-              ("Alice", "Anna", "Clara", "Emma", "Eva", "Julia", "Laura", "Maria", "Nora", "Sofia")),
-    "cyrillic": (("Антон", "Иван", "Максим", "Олег", "Павел"), ("Анна", "Вера", "Ирина", "Мария", "Ольга")),
-    "greek": (("Γιάννης", "Δημήτρης", "Νίκος", "Πέτρος"), ("Άννα", "Ελένη", "Μαρία", "Σοφία")),
-}
+# Names are made of syllables; the last sound of a given name tells its gender.
 _SOUNDS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу"), "greek": ("βγδζκλμνπρστ", "αειο")}
+_ENDINGS = {"latin": {"male": ("n", "r", "s"), "female": ("la", "na", "ra")},
+            "cyrillic": {"male": ("н", "р", "с"), "female": ("ла", "на", "ра")},
+            "greek": {"male": ("νος", "ρης", "σης"), "female": ("λα", "να", "ρα")}}
 
 MOST_DRAWS = 100  # with half of a format's values free, a billion entities need about 30
 
@@ -94,8 +91,9 @@ def draw(key: bytes, kind: str, value: str, attempt: int) -> str:
     word = lambda script, n: "".join(rng.choice(s) for _ in range(n) for s in _SOUNDS[script])
     if kind == "email":
         return f"{word('latin', 4)}.{rng.randrange(100):02d}@{word('latin', 3)}.example"
-    if kind == "surname":
-        return word(_script(value), 4)
+    if kind in ("surname", "male", "female"):  # longer with each attempt, so names never run out
+        script = _script(value)
+        return word(script, 4 + attempt) if kind == "surname" else word(script, 2 + attempt) + rng.choice(_ENDINGS[script][kind])
     if kind == "ip":
         return ".".join(str(rng.randrange(1, 255)) for _ in range(4))
     if kind == "secret" and (attempt > 3 or _forms(value) < 1_000_000):
@@ -139,21 +137,16 @@ def _hinted(texts: pa.Array) -> np.ndarray:
     return np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _HINT), False).to_numpy(zero_copy_only=False))
 
 
-def rewrite(text: str, surrogate: Callable[[str, str], str], key: bytes) -> tuple[str, int]:
+def rewrite(text: str, surrogate: Callable[[str, str], str]) -> tuple[str, int]:
     """(text with every mention replaced, number of mentions)."""
     out, at, n = [], 0, 0
     for start, end, kind, found in mentions(text):
         value = canonical(kind, found)
-        if kind in ("male", "female"):
-            names = _GIVEN[_script(found)][kind == "female"]
-            made = names[hashlib.blake2b(value.encode(), key=key).digest()[0] % len(names)]
-            made = made.upper() if found.isupper() else made
-        else:
-            made = surrogate(kind, value)
-            if kind == "surname":
-                made = made.upper() if found.isupper() else made.capitalize()
-            elif kind not in ("email", "ip", "secret"):
-                made = _in_format(found, made)
+        made = surrogate(kind, value)
+        if kind in ("surname", "male", "female"):
+            made = made.upper() if found.isupper() else made.capitalize()
+        elif kind not in ("email", "ip", "secret"):
+            made = _in_format(found, made)
         out += text[at:start], made
         at, n = end, n + 1
     return "".join(out) + text[at:], n
@@ -201,8 +194,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
         for batch in batches:
             texts = batch.column(1)
             rows = [(i, kind, value) for i in _hinted(texts).tolist()
-                    for kind, value in sorted({(k, canonical(k, f)) for _, _, k, f in mentions(texts[i].as_py())})
-                    if kind not in ("male", "female")]
+                    for kind, value in sorted({(k, canonical(k, f)) for _, _, k, f in mentions(texts[i].as_py())})]
             at, kinds, values = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int64())), pa.array(kinds, pa.string()),
                                               pa.array(values, pa.string())], ["_id", "kind", "value"])
@@ -223,7 +215,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
             hinted, new, counts = _hinted(texts), [], np.zeros(len(batch), np.int32)
             for i in hinted.tolist():
                 again = {(k, v): int(a) for k, a, v in (r.split("\n", 2) for r in redraws[i].as_py() or ())}
-                text, counts[i] = rewrite(texts[i].as_py(), lambda k, v: draw(key, k, v, again.get((k, v), 0)), key)
+                text, counts[i] = rewrite(texts[i].as_py(), lambda k, v: draw(key, k, v, again.get((k, v), 0)))
                 new.append(text)
             mask = np.zeros(len(batch), bool)
             mask[hinted] = True
