@@ -270,6 +270,28 @@ def test_given_names_stay_apart(spark):
     assert not given & {tuple(p.split()[:2]) for p in people}
 
 
+def test_names_of_all_spellings_are_replaced_throughout_a_text(spark):
+    # Made-up mentions of people.
+    texts = ["Kennedy won. Mr John F. Kennedy spoke; John and KENNEDY's aides left, Kennedyville did not.",
+             "Mr McDonald met Mrs O'Brien. McDonald's friend O’Brien waved.", "Frau Dr. Meyer-Berg kam, dann ging Meyer-Berg.",
+             "Mr J. R. Smith and Mr K. R. Smith", "Herr von Adelmann, Mme Le Gallec", "Mr President, the President is here.",
+             "Smith stays where nobody is addressed.", "Señor Gabriel García Márquez", "Господин Иванов пришёл. Иванов сел."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [r.text for r in replace_personal_data(docs, b"k").orderBy("doc_id").collect()]
+    assert [out[i] for i in (5, 6)] == [texts[i] for i in (5, 6)]
+    m = re.fullmatch(r"(\w+) won\. Mr (\w+) (\w)\. (\w+) spoke; (\w+) and (\w+)'s aides left, Kennedyville did not\.", out[0])
+    assert m[1] == m[4] == m[6].capitalize() != "Kennedy" and m[2] == m[5] != "John" and m[3] != "F" and m[6].isupper()
+    m = re.fullmatch(r"Mr (\w+) met Mrs (\w+)\. (\w+)'s friend (\w+) waved\.", out[1])
+    assert m[1] == m[3] != "McDonald" and m[2] == m[4] != "Brien"
+    m = re.fullmatch(r"Frau Dr\. (\w+-\w+) kam, dann ging (\w+-\w+)\.", out[2])
+    assert m[1] == m[2] and not re.search("Meyer|Berg", m[1])
+    m = re.fullmatch(r"Mr (\w)\. (\w)\. (\w+) and Mr (\w)\. (\w)\. (\w+)", out[3])
+    assert m[3] == m[6] != "Smith" and m[2] == m[5] != "R" and len({m[1], m[4], "J"}) == 3
+    assert re.fullmatch(r"Herr von (?!Adelmann)\w+, Mme Le (?!Gallec)\w+", out[4])
+    assert not re.search("Gabriel|García|Márquez", out[7])
+    assert re.fullmatch(r"Господин (?!Иванов)(\w+) пришёл\. \1 сел\.", out[8])
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.net/en/1?x", "http://EXAMPLE.net/de", "https://example.com/de/", "https://notexample.com/de/", None, "no scheme",
             "ftp://x.org/fr/a#b", "http://x.org/Casino/", "http://net/", "http://net", "http://x.org/casinos", "http://a.example.net/en/1?x"]

@@ -27,7 +27,18 @@ from vigia.session import bounded_broadcast, cut_lineage
 
 _MALE, _FEMALE = "Mr|Herr|Monsieur|Señor|Sr|Господин|Κύριος", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία"
 _CAPITAL = r"[^\W\d_a-zà-öø-ÿа-яα-ω]"
-_NAME = rf"(?:{_CAPITAL}[^\W\d_A-ZÀ-ÖØ-Þ]+|{_CAPITAL}{{2,}})"
+# Titles and offices stay: they are no names, and a text has them in other places too.
+_TITLE = ("Dr|Prof|Professor|Dipl|Ing|Jr|Sr|Junior|Senior|II|III|IV|President|Chairman|Speaker|Minister|Secretary|Commissioner"
+          "|Ambassador|Präsident|Präsidentin|Ministerin|Président|Présidente|Ministre|Commissaire|Presidente|Ministro|Ministra"
+          "|Президент|Председатель|Министр|Πρόεδρε|Υπουργέ")
+_PARTICLE = (r"(?:(?:[Vv][ao]n|[Dd]e[nr]?|[Dd]el|[Dd]ella|[Dd][aiu]|[Dd]os|[Ll][ae]|[Ll]os|[Tt]e[nr]|vom|zu[mr]?|bin|ibn|al|el)[ -])")
+# Letters with apostrophes inside, but without an English ending such as 's.
+_LETTERS = r"[^\W\d_]++(?:['’](?!(?:s|d|ll|re|ve|S|D|LL|RE|VE)\b)[^\W\d_]++)*+"
+_WORD = rf"(?!(?:{_TITLE})\b)(?={_CAPITAL}['’]?[^\W\d_]){_LETTERS}"
+_NAME = rf"{_WORD}(?:-{_LETTERS})*+"
+_INITIAL = rf"{_CAPITAL}(?:\.[ -]?| )"
+_PLAIN = re.compile(rf"(?<!\w){_WORD}(?!\w)")
+_PIECE = re.compile(_LETTERS)
 _ENTITY = re.compile("|".join((
     r"(?P<email>(?<![\w.+-])[\w.+-]++@(?:[\w-]+\.)+[A-Za-z]{2,}(?![\w-]))",
     r"(?P<secret>(?<=token = \")[^\s\"]{8,}|(?<=key = \")[^\s\"]{8,}|(?<=secret = \")[^\s\"]{8,}"
@@ -38,7 +49,8 @@ _ENTITY = re.compile("|".join((
     r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))",
     r"(?P<national>(?<![\w.-])(?:\d{3}-\d{2}-\d{4}|\d{3}\.\d{3}\.\d{3}-\d{2})(?![\w-]))",
     r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))",
-    rf"(?P<name>\b(?:(?P<male>{_MALE})|(?:{_FEMALE}))\.? (?P<given>{_NAME} )?(?P<surname>{_NAME})\b)",
+    rf"(?P<name>\b(?:(?P<male>{_MALE})|(?:{_FEMALE}))\.? (?:(?:{_TITLE})\.? )*"
+    rf"(?P<given>(?:{_INITIAL}|(?!{_PARTICLE}){_NAME} ){{0,3}}){_PARTICLE}*(?P<surname>{_NAME})(?!\w))",
 )))
 
 # Every entity holds a digit or one of these, and none goes over a line's end.
@@ -46,11 +58,13 @@ _HINT = rf'[0-9@]|AKIA|[a-f]{{32}}|[A-F]{{32}}|= "|(?:{_MALE}|{_FEMALE})\.? '
 _LINE_HINT = re.compile(_HINT)
 
 # Names are made of syllables; the last sound of a given name tells its gender.
+_INITIALS = {"latin": string.ascii_lowercase, "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "greek": "αβγδεζηθικλμνξοπρστυφχψω"}
 _SOUNDS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу"), "greek": ("βγδζκλμνπρστ", "αειο")}
 _ENDINGS = {"latin": {"male": ("n", "r", "s"), "female": ("la", "na", "ra")},
             "cyrillic": {"male": ("н", "р", "с"), "female": ("ла", "на", "ра")},
             "greek": {"male": ("νος", "ρης", "σης"), "female": ("λα", "να", "ρα")}}
 
+NAMES = ("surname", "male", "female")
 MOST_DRAWS = 100  # with half of a format's values free, a billion entities need about 30
 
 
@@ -82,6 +96,8 @@ def canonical(kind: str, found: str) -> str:
         return re.sub(r"\D", "", found)
     if kind == "iban":
         return found.replace(" ", "")
+    if kind in NAMES:
+        return re.sub("['’]", "", found).lower()
     return found if kind == "secret" else found.lower()
 
 
@@ -91,9 +107,14 @@ def draw(key: bytes, kind: str, value: str, attempt: int) -> str:
     word = lambda script, n: "".join(rng.choice(s) for _ in range(n) for s in _SOUNDS[script])
     if kind == "email":
         return f"{word('latin', 4)}.{rng.randrange(100):02d}@{word('latin', 3)}.example"
-    if kind in ("surname", "male", "female"):  # longer with each attempt, so names never run out
+    if kind in NAMES:  # longer with each attempt, so names never run out
         script = _script(value)
         return word(script, 4 + attempt) if kind == "surname" else word(script, 2 + attempt) + rng.choice(_ENDINGS[script][kind])
+    if kind == "initial":  # each letter takes the next one's place in a random circle, so different ones stay apart
+        letter, surname = value.split(" ")
+        letters = _INITIALS[_script(letter)]
+        circle = random.Random(hashlib.blake2b(f"initial|{surname}".encode(), key=key).digest()).sample(letters, len(letters))
+        return circle[circle.index(letter) - 1] if letter in letters else rng.choice(letters)
     if kind == "ip":
         return ".".join(str(rng.randrange(1, 255)) for _ in range(4))
     if kind == "secret" and (attempt > 3 or _forms(value) < 1_000_000):
@@ -116,8 +137,8 @@ def _in_format(found: str, made: str) -> str:
     return "".join(reversed(out))
 
 
-def mentions(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(start, end, kind, mention) of every entity in a text; a name gives its surname and given name."""
+def _addressed(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """The mentions that show by their form or by a form of address before them."""
     at = 0
     for line in text.split("\n"):
         for m in _ENTITY.finditer(line) if _LINE_HINT.search(line) else ():
@@ -126,12 +147,35 @@ def mentions(text: str) -> Iterator[tuple[int, int, str, str]]:
             if m.lastgroup != "name":
                 yield at + m.start(), at + m.end(), m.lastgroup, m[0]
                 continue
-            if m["given"]:
-                yield at + m.start("given"), at + m.end("given") - 1, "male" if m["male"] else "female", m["given"][:-1]
-            yield at + m.start("surname"), at + m.end("surname"), "surname", m["surname"]
+            for p in _PIECE.finditer(line, *m.span("given")):
+                kind, found = ("male" if m["male"] else "female", p[0]) if len(p[0]) > 1 else (
+                    "initial", f"{p[0]} {m['surname']}")
+                yield at + p.start(), at + p.end(), kind, found
+            for p in _PIECE.finditer(line, *m.span("surname")):
+                yield at + p.start(), at + p.end(), "surname", p[0]
         at += len(line) + 1
 
 
+def mentions(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """(start, end, kind, mention) of every entity in a text, in order.
+
+    Each part of a name is one mention. A name that follows a form of address somewhere in the
+    text is also found where it stands alone, before that place and after it.
+    """
+    found = list(_addressed(text))
+    names = {canonical(k, f): k for kinds in (NAMES[1:], NAMES[:1]) for _, _, k, f in found if k in kinds}
+    at = 0
+    for mention in [*found, (len(text), len(text), "", "")]:
+        for m in _PLAIN.finditer(text, at, mention[0]) if names else ():
+            if kind := names.get(canonical("surname", m[0])):
+                yield m.start(), m.end(), kind, m[0]
+        start, at, kind, name = mention
+        if kind in NAMES and names[canonical(kind, name)] == "surname":  # "Herr Weber Zeit" names no second Weber
+            kind = "surname"
+        if kind:
+            yield start, at, kind, name
+
+
 def _hinted(texts: pa.Array) -> np.ndarray:
     """Places of the texts that can hold an entity."""
     return np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _HINT), False).to_numpy(zero_copy_only=False))
@@ -143,8 +187,10 @@ def rewrite(text: str, surrogate: Callable[[str, str], str]) -> tuple[str, int]:
     for start, end, kind, found in mentions(text):
         value = canonical(kind, found)
         made = surrogate(kind, value)
-        if kind in ("surname", "male", "female"):
-            made = made.upper() if found.isupper() else made.capitalize()
+        if kind == "initial":
+            made = made.upper()
+        elif kind in NAMES:
+            made = made.upper() if found.isupper() else made.capitalize() if found[0].isupper() else made
         elif kind not in ("email", "ip", "secret"):
             made = _in_format(found, made)
         out += text[at:start], made
@@ -187,14 +233,16 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
     All columns and rows stay; texts without personal data, NULL ones among them, are
     unchanged. ``count_col`` adds the number of replaced mentions. Found are e-mail and IP
     addresses, phone, card, bank account and national id numbers, secrets and tokens, and
-    names after a form of address. The result depends on ``key`` and on the values in the texts.
+    names after a form of address, with their other mentions in the same text. The result
+    depends on ``key`` and on the values in the texts.
     """
     @words.frugal
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1)
             rows = [(i, kind, value) for i in _hinted(texts).tolist()
-                    for kind, value in sorted({(k, canonical(k, f)) for _, _, k, f in mentions(texts[i].as_py())})]
+                    for kind, value in sorted({(k, canonical(k, f)) for _, _, k, f in mentions(texts[i].as_py())})
+                    if kind != "initial"]
             at, kinds, values = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int64())), pa.array(kinds, pa.string()),
                                               pa.array(values, pa.string())], ["_id", "kind", "value"])
