@@ -7,6 +7,8 @@ stage at most. All stages but the last return documents with their own columns.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,14 @@ from vigia.session import bounded_broadcast, cut_lineage, read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that the compression classifier, fitted on the labelled ones, rejects."""
+    """Drops the documents that the compression classifier, fitted on the labelled ones, rejects.
+
+    Without labelled texts of both classes there is no classifier, and all documents stay.
+    """
     model = compression_quality.train(docs, read_table(spark, sf_dir, "labels"))
+    if not model.fitted:
+        warnings.warn("too few labelled texts of both classes: no document is judged by its quality")
+        return docs
     return compression_quality.score(docs, model).where(F.col("score") >= GOOD).drop("score")
 
 

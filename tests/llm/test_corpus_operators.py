@@ -14,6 +14,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from vigia.llm import compression_quality, ngram_model
 from vigia.llm.mixing import mix_sources, repetitions
 from vigia.llm.near_copies import near_copies
@@ -292,6 +293,15 @@ def test_names_of_all_spellings_are_replaced_throughout_a_text(spark):
     assert re.fullmatch(r"Господин (?!Иванов)(\w+) пришёл\. \1 сел\.", out[8])
 
 
+def test_documents_stay_without_a_fitted_classifier(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(40)], "doc_id long, text string")
+    for classes in ((), (0,), (1,)):
+        labels = spark.createDataFrame([(i, c) for i in range(40) for c in classes], "doc_id long, quality int")
+        monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: labels)
+        with pytest.warns(UserWarning, match="classes"):
+            assert corpus_pipeline.keep_good_texts(spark, docs, "").count() == 40
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.net/en/1?x", "http://EXAMPLE.net/de", "https://example.com/de/", "https://notexample.com/de/", None, "no scheme",
             "ftp://x.org/fr/a#b", "http://x.org/Casino/", "http://net/", "http://net", "http://x.org/casinos", "http://a.example.net/en/1?x"]

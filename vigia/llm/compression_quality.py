@@ -33,6 +33,11 @@ class CompressionModel:
     good: bytes
     weights: tuple[float, float, float]
 
+    @property
+    def fitted(self) -> bool:
+        """False if there were no texts of both classes to learn from."""
+        return bool(self.bad and self.good)
+
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         plain = dict(level=3, write_content_size=False, write_checksum=False, write_dict_id=False)
         made = [zstandard.ZstdCompressionDict(d) for d in (self.bad, self.good)]
