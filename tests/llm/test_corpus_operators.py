@@ -302,6 +302,18 @@ def test_documents_stay_without_a_fitted_classifier(spark, monkeypatch):
             assert corpus_pipeline.keep_good_texts(spark, docs, "").count() == 40
 
 
+def test_repeated_ids_lose_copies_only(spark):
+    # Made-up texts: 1 is loaded twice, and 2 stands for a copy of 1 and for a text of its own.
+    prose = lambda c: " ".join(f"{c}{i}" for i in range(50))
+    rows = [(1, prose("a")), (1, prose("a")), (2, prose("a")), (2, prose("b")), (3, prose("c")), (4, prose("b")), (None, "x"), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(r.text for r in left) == sorted([prose("a"), prose("b"), prose("c"), "x", "x"])
+    assert (1, prose("a")) in map(tuple, left)
+    plain = spark.createDataFrame([rows[0], rows[2], rows[4]], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, plain, "").collect()} == {1, 3}
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.net/en/1?x", "http://EXAMPLE.net/de", "https://example.com/de/", "https://notexample.com/de/", None, "no scheme",
             "ftp://x.org/fr/a#b", "http://x.org/Casino/", "http://net/", "http://net", "http://x.org/casinos", "http://a.example.net/en/1?x"]
