@@ -90,6 +90,12 @@ def test_near_copies(spark, docs, texts, nothing):
     assert near_copies(nothing).count() == 0
 
 
+def test_short_texts_of_different_length_are_no_copies(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b b c"), (3, "A b c")], "doc_id long, text string")
+    for shingle in (4, 5):
+        assert {r.doc_id: r.component_id for r in near_copies(docs, shingle=shingle).collect()} == {1: 1, 2: 2, 3: 1}
+
+
 def test_crowded_buckets_are_compared_in_full(spark):
     # Made-up copies that differ so much that a bucket's centre is similar to some of them only.
     rng = random.Random(3)

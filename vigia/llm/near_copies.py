@@ -48,7 +48,8 @@ def shingle_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
         if b - a >= shingle:
             yield np.unique(grams[a: b - shingle + 1])
         elif b > a:
-            yield words.window_hashes(hashes[a:b], b - a)
+            # With its length: 'a b c' and 'a b b c' both join 'a b' and 'b c'.
+            yield words.pair_up(words.window_hashes(hashes[a:b], b - a), np.uint64(b - a))
         else:
             yield hashes[:0]
 
