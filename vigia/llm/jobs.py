@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.llm import compression_quality, ngram_model
+from vigia.llm.lexical_search import lexical_search
 from vigia.llm.mixing import repetitions
 from vigia.llm.near_copies import near_copies
 from vigia.llm.packing import pack_documents
 from vigia.llm.quality_rules import quality_verdicts
 from vigia.llm.repeated_passages import remove_repeats
+from vigia.llm.source_divergence import source_divergence
 from vigia.llm.surrogates import replace_personal_data
+from vigia.llm.token_counts import prefix_tokens
 from vigia.llm.url_rules import judge_urls
 from vigia.llm.vector_copies import vector_copies
 from vigia.session import read_table
@@ -24,9 +27,12 @@ GOOD = 0.7  # score from which a document counts as good
 SITES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file of the packing jobs, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+CONTEXT = 1024  # tokens beyond which a text is too long for one context
+
+
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file (by default that of the packing jobs) in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +96,20 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds one context."""
+    counted = prefix_tokens(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    tokens = F.coalesce(F.try_element_at("prefix_tokens", F.lit(-1)), F.lit(0)).cast("long")
+    return counted.select("doc_id", "n_bytes", tokens.alias("n_tokens"), (tokens > CONTEXT).alias("over_limit"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source's words differ from those of its language's other sources, and its most typical terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"), least_docs=3, top=200)

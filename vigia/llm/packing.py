@@ -26,14 +26,6 @@ from vigia.session import cut_lineage
 _CACHED_WORDS = 1_000_000
 
 
-def _byte_of() -> dict[str, int]:
-    """The byte behind each character of a byte-level vocabulary: printable ones stand for
-    themselves, the others follow from code point 256 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class _WordIds:
     """Token ids of words, encoded once each while they stay among the latest million.
 
@@ -54,7 +46,7 @@ class _WordIds:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         rules = json.loads(tokenizer_json)
-        suffix, of = rules["model"]["end_of_word_suffix"], _byte_of()
+        suffix, of = rules["model"]["end_of_word_suffix"], words.byte_letters()
         ranks = {}
         for token, i in rules["model"]["vocab"].items():
             ends = token.endswith(suffix)
