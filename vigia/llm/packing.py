@@ -44,8 +44,9 @@ class _WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         rules = json.loads(tokenizer_json)
+        # Strings of special tokens in a text become those tokens, which the fast encoder does not know.
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in rules["added_tokens"]) or "(?!)", re.I)
         suffix, of = rules["model"]["end_of_word_suffix"], words.byte_letters()
         ranks = {}
         for token, i in rules["model"]["vocab"].items():
@@ -71,7 +72,7 @@ class _WordIds:
         return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        latin = np.fromiter((self._LATIN.fullmatch(t) is not None for t in texts), bool, len(texts))
+        latin = np.fromiter((self._LATIN.fullmatch(t) is not None and not self.special.search(t) for t in texts), bool, len(texts))
         ids, length = self._coded([t for t, ok in zip(texts, latin) if ok]) if latin.any() else (self.ids[:0], latin[:0])
         coded = [e.ids for e in self.tokenizer.encode_batch_fast(
             [t for t, ok in zip(texts, latin) if not ok], add_special_tokens=False)]

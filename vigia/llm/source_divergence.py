@@ -132,7 +132,7 @@ def _peer_totals(groups: pa.Table, index: pa.Table) -> pa.Table:
     return pa.concat_tables([empty, *rows])
 
 
-def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200, chunk: int = 500_000, block: int = 500,
+def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200, chunk: int = 50_000, block: int = 500,
                       text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """Compares the sources of each language with each other and with the whole language.
 
