@@ -6,9 +6,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from vigia.functions.dates import parse_clock
 from vigia.jobs import audit, contacts, gold, landing
 from vigia.operators.reconcile import compare_numeric
+from vigia.plans.log import LOG_SCHEMA, conform_log
 from vigia.plans.roster import typed_roster
 
 LOG = ("seq bigint, actor string, actor_name string, subject_name string, subject_id string, date_text string, "
@@ -91,3 +94,18 @@ def test_integer_sums_may_pass_64_bits(spark):
     df = spark.createDataFrame([(2**62,)] * 4, "v bigint")
     stats = {r["stat"]: r for r in compare_numeric(df, df).collect()}
     assert stats["sum"]["expected_value"] == float(2**64) and stats["sum"]["passed"]
+
+
+def test_clock_text_ends_with_its_minutes(spark):
+    rows = spark.createDataFrame([("9:00",), ("9:00\n",), ("23:59",), ("24:00",), ("1:5",)], "t string")
+    assert [r[0] for r in rows.select(parse_clock("t")).collect()] == [540, None, 1439, None, None]
+
+
+def test_windows_of_many_centuries(spark):
+    # Made-up dates around the ends of the window, in the log's layout and in others.
+    texts = ["31/12/1899", "01/01/1900", "29/02/2000", "31/12/2999", "01/01/3000", "2500-01-01", "1/1/2500", None]
+    log = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "seq long, date_text string")
+    for name, kind in LOG_SCHEMA:
+        if name not in log.columns:
+            log = log.withColumn(name, F.lit(None).cast(kind))
+    assert sorted(r["seq"] for r in conform_log(log, "1900-01-01", "2999-12-31").collect()) == [1, 2, 3]

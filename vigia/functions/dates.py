@@ -72,7 +72,7 @@ def parse_datetime(c: ColumnOrName, fmt: str) -> Column:
 def parse_clock(c: ColumnOrName) -> Column:
     """Minutes after midnight of ``H:mm`` / ``HH:mm`` text (0-23, 00-59); else NULL."""
     col = as_col(c)
-    ok = col.rlike("^([01]?[0-9]|2[0-3]):[0-5][0-9]$") & (F.length(col) <= 5)
+    ok = col.rlike("^([01]?[0-9]|2[0-3]):[0-5][0-9]\\z")
     parts = F.split(col, ":")
     return F.when(ok, parts.getItem(0).cast("int") * 60 + parts.getItem(1).cast("int"))
 

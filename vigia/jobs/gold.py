@@ -7,8 +7,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from vigia.functions.dates import report_file
+from vigia.functions.dates import report_file, report_path_text
 from vigia.jobs.audit import AUDIT_PARAM_RUNS_SQL, audit_param_runs, conformed, watchlist, watchlist_hits
 from vigia.jobs.params import ALERT_DAYS, AS_OF, AUDIT_END, AUDIT_START, REPORT_ROOT
 from vigia.jobs.sql_common import GOLD_COLS_SQL, PARSED_LOG_CTE, QUALIFYING_SQL, WATCHLIST_CTE, conformed_cte
@@ -16,12 +17,14 @@ from vigia.operators.sinks import read_csv_typed, replace_window, write_by_group
 from vigia.plans import alerts
 from vigia.plans.daily import run_daily
 from vigia.plans.log import GOLD_COLUMNS
-from vigia.session import bounded_broadcast, read_table, work_path
-from vigia.sources.workbook import write_workbooks
+from vigia.session import bounded_broadcast, cut_lineage, read_table, work_path
+from vigia.sources.workbook import read_workbooks, write_workbook, write_workbooks
 
 # Runs used to build the history: an early window, an overlapping later one, and a rerun.
 HISTORY_RUNS = (("2026-12-01", "2026-12-15"), ("2026-12-10", "2026-12-31"), ("2026-12-01", "2026-12-15"))
 SHEET_NAME = "Consultas"
+KEY_HEADER = "Chave cons."  # of the look-up key in workbooks
+NO_HITS = "Sem registro"  # under the header LOG, the only line of a report without hits
 GOLD_SCHEMA = (
     "event_date date, seq bigint, actor string, actor_name string, subject_name string, subject_id string, "
     "date_text string, time_text string, note string, file string, loaded_at timestamp, loaded_by string, "
@@ -86,7 +89,7 @@ def write_hit_workbooks(spark: SparkSession, data_dir: str, start=AUDIT_START, e
     base = root or work_path(spark, "workbooks")
     hits = watchlist_hits(spark, data_dir, start, end).withColumn("_path", report_file(base, "event_date"))
     return write_workbooks(
-        hits, "_path", ["event_date"], sheet, headers={"lookup_key": "Chave cons."},
+        hits, "_path", ["event_date"], sheet, headers={"lookup_key": KEY_HEADER},
         order_by=["seq", "loaded_at", "file"],
     ).select("path", "event_date", "row_count")
 
@@ -96,6 +99,24 @@ def _gold(spark, data_dir, as_of=AS_OF, days: int = ALERT_DAYS):
     return watchlist_hits(spark, data_dir, dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days), None)
 
 
+def export_recent_hits(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = ALERT_DAYS, root: str | None = None,
+                       sheet: str = SHEET_NAME, max_rows: int = 500_000) -> DataFrame:
+    """Writes the workbook that the alert of ``as_of`` points to, and returns its lines with the hits' types.
+
+    It holds the hits from ``days`` days before on, or one line that says there are none. An earlier
+    workbook is replaced. With more than ``max_rows`` hits nothing is written.
+    """
+    path = report_path_text(root or work_path(spark, "reports"), as_of)
+    hits = cut_lineage(_gold(spark, data_dir, as_of, days).select(*GOLD_COLUMNS), "hits")
+    if hits.isEmpty():
+        write_workbook(spark.createDataFrame([(NO_HITS,)], "LOG string"), path, sheet)
+    else:
+        write_workbook(hits, path, sheet, {"lookup_key": KEY_HEADER}, max_rows)
+    back = read_workbooks(spark, path, sheet).withColumnRenamed(KEY_HEADER, "lookup_key")
+    return back.select(*[(F.col(f"`{f.name}`") if f.name.lower() in map(str.lower, back.columns) else F.lit(None)).cast(f.dataType)
+                         .alias(f.name) for f in [*hits.schema.fields, T.StructField("log", T.StringType())]])
+
+
 def alert_summary(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = ALERT_DAYS,
                   root: str = REPORT_ROOT) -> DataFrame:
     """One-row summary of recent hits for the alert."""

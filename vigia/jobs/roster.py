@@ -11,6 +11,7 @@ from vigia.functions.text import normalize_id, strip_id_punctuation
 from vigia.operators.sinks import upsert
 from vigia.plans import roster as rp
 from vigia.session import read_table, work_path
+from vigia.sources.workbook import read_workbooks
 
 BATCH_ID = "roster-2026-12-31"
 INGESTED_AT = dt.datetime(2026, 12, 31, 6, 0, 0, tzinfo=dt.timezone.utc)
@@ -35,6 +36,14 @@ def roster_bronze_ingest(spark: SparkSession, data_dir: str, batch_id: str = BAT
     )
 
 
+def read_roster_workbooks(spark: SparkSession, folder: str, sheet: str = "INDEX") -> DataFrame:
+    """The roster sheet of every workbook in a folder as one all-text table, with each row's file.
+
+    Columns are matched by header, so their order may differ between files.
+    """
+    return read_workbooks(spark, folder, sheet).select(*rp.ROSTER_COLUMNS, F.col("_source_file").alias("source_file"))
+
+
 def roster_sheets_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and former staff sheets stacked by column position, tagged by sheet."""
     return rp.union_by_position([_roster(spark, data_dir), _leavers(spark, data_dir)], ["INDEX", "DESLIGADOS"])
@@ -68,14 +77,12 @@ def roster_text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROSTER_TEXT_NORMALIZE_SQL = "SELECT " + ", ".join(
     f"nullif(upper(regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')), '') AS {c}"
-    for c in ("nome", "cpf", "cargo", "status_fa", "status_igi", "empresa", "login_ad", "matricula", "email",
-              "departamento", "data_admissao", "data_desligamento", "gestor", "gestor_email", "gestor_status")
+    for c in rp.ROSTER_COLUMNS
 ) + " FROM staff_roster"
 
 ROSTER_BRONZE_INGEST_SQL = "SELECT " + ", ".join(
     f"nullif({c}, '') AS {c}"
-    for c in ("nome", "cpf", "cargo", "status_fa", "status_igi", "empresa", "login_ad", "matricula", "email",
-              "departamento", "data_admissao", "data_desligamento", "gestor", "gestor_email", "gestor_status")
+    for c in rp.ROSTER_COLUMNS
 ) + (f", TIMESTAMPTZ '2026-12-31 06:00:00+00' AS _ingested_at, '{SOURCE_PATH}' AS _source_file, "
      f"'{BATCH_ID}' AS _batch_id FROM staff_roster")
 

@@ -42,6 +42,8 @@ KEY_PARTS = ("actor", "actor_name", "subject_name", "subject_id", "date_text")
 
 # Windows up to this many days are pushed to the scan as a set of date texts.
 _MAX_PUSHED_DAYS = 400
+# Longer ones up to this many years are pushed as a set of text ends.
+_MAX_PUSHED_YEARS = 10
 
 
 def typed_log(log: DataFrame) -> DataFrame:
@@ -71,8 +73,9 @@ def conform_log(log: DataFrame, start=None, end=None) -> DataFrame:
     With no window every row with a parseable date is kept. Repeats and
     re-loads are all kept. A window of up to about a year becomes an ``IN``
     list of exact date texts, which Spark pushes into the Parquet scan; the
-    set is exactly the texts that parse to a date in the window. A longer one
-    becomes a condition on the year at the text's end, which is pushed as well.
+    set is exactly the texts that parse to a date in the window. In a longer one,
+    a range on the year at the text's end drops most other rows before parsing;
+    up to ten years are pushed to the scan as well.
     """
     typed = typed_log(log)
     if start is not None and end is not None:
@@ -81,8 +84,11 @@ def conform_log(log: DataFrame, start=None, end=None) -> DataFrame:
         elif (as_date(end) - as_date(start)).days < _MAX_PUSHED_DAYS:
             typed = typed.where(F.col("date_text").isin(_window_texts(start, end)))
         else:
-            years = range(as_date(start).year, as_date(end).year + 1)
-            typed = typed.where(reduce(or_, (F.col("date_text").endswith(f"/{y:04d}") for y in years)))
+            first, last = as_date(start).year, as_date(end).year
+            typed = typed.where(F.substring("date_text", -4, 4).between(f"{first:04d}", f"{last:04d}"))
+            if last - first < _MAX_PUSHED_YEARS:
+                ends = (F.col("date_text").endswith(f"/{y:04d}") for y in range(first, last + 1))
+                typed = typed.where(reduce(or_, ends))
     out = typed.withColumns(
         {
             "event_date": event_date("date_text"),

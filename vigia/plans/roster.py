@@ -21,6 +21,11 @@ _UNNAMED = re.compile(r"^(|Unnamed: ?\d+|_c\d+)$")
 # Largest find/replace list accepted (it is compiled into one expression).
 MAX_ALIASES = 1000
 ACTIVE = "ATIVO"
+# Columns of the roster sheet.
+ROSTER_COLUMNS = (
+    "nome", "cpf", "cargo", "status_fa", "status_igi", "empresa", "login_ad", "matricula", "email", "departamento",
+    "data_admissao", "data_desligamento", "gestor", "gestor_email", "gestor_status",
+)
 
 
 def sheet_as_text(sheet: DataFrame) -> DataFrame:

@@ -130,6 +130,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _fs_status(spark, path) is not None
 
 
+def move_over(spark: SparkSession, source: str, target: str) -> None:
+    """Renames a file to ``target`` in one step, replacing a file of that name."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    hadoop = jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    source = hadoop.Path(source)
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+    context.rename(files.makeQualified(source), files.makeQualified(hadoop.Path(target)), options)
+
+
 def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """(folder, file-name filter) to stream a table stored as a folder or as one file."""
     status = _fs_status(spark, path)
