@@ -83,6 +83,32 @@ def test_landing_keeps_text_and_quarantines_broken_lines(spark, scratch):
     assert spark.read.parquet(f"{scratch}/bad").count() == 2
 
 
+def test_every_landing_line_is_a_record_or_stored_with_a_reason(spark, scratch):
+    # Made-up deliveries: good and broken lines, Windows line ends, an empty file and formats without a parser.
+    header = "event_id;login;subject_name;subject_id;event_time;channel"
+    files = {
+        "a.csv": f"{header}\r\n1;u;n;1;01/01/2026 00:00:00;\r\n\r\n2;u;n\nx;u;n;1;01/01/2026 00:00:00;web\n",
+        "b.JSON": '{"event_id": 3}\n{"event_id": "?"}\n[1]\n{"event_id": 4', "c.xml": '<c><consulta id="5"/>\n<consulta id="6"></consulta></c>',
+        "d.csv": "", "e.json": None, "f.tmp": None, "g": "text", "h.csv": header, "i.xml": "<consultas/>",
+    }
+    rows = [(f"/in/{n}", "?", dt.datetime(2026, 1, 1), 0, c) for n, c in files.items()] + [("/in/a.csv", "?", dt.datetime(2025, 1, 1), 0, "old")]
+    spark.createDataFrame(rows, "file_path string, file_format string, modified_at timestamp, size_bytes bigint, content string"
+                          ).write.parquet(f"{scratch}/landing_files.parquet")
+    parsed = landing.landing_parse(spark, scratch, f"{scratch}/out")
+    assert sorted((r.file_path, r.event_id, r.channel) for r in parsed.records.collect()) == [
+        ("/in/a.csv", 1, None), ("/in/b.JSON", 3, None), ("/in/c.xml", 5, None), ("/in/c.xml", 6, None)]
+    assert sorted((r.file_path, r.line_no, r.line, r.reason) for r in parsed.quarantine.collect()) == [
+        ("/in/a.csv", 4, "2;u;n", "field_count"), ("/in/a.csv", 5, "x;u;n;1;01/01/2026 00:00:00;web", "event_id"),
+        ("/in/b.JSON", 2, '{"event_id": "?"}', "event_id"), ("/in/b.JSON", 3, "[1]", "not_json_object"),
+        ("/in/b.JSON", 4, '{"event_id": 4', "not_json_object")]
+    assert sorted((r.file_path, r.reason) for r in parsed.unsupported.collect()) == [("/in/f.tmp", "unsupported"), ("/in/g", "unsupported")]
+    # The jobs leave the same tables where they are told to.
+    assert landing.landing_records(spark, scratch, f"{scratch}/again").count() == 4
+    assert spark.read.parquet(f"{scratch}/again").groupBy("kind").count().count() == 3
+    nothing = landing.ld.store_landing(spark.read.parquet(f"{scratch}/landing_files.parquet").limit(0), f"{scratch}/none")
+    assert nothing.records.collect() == nothing.quarantine.collect() == nothing.unsupported.collect() == []
+
+
 def test_staff_number_must_be_digits_to_the_end(spark):
     columns = "nome, cpf, cargo, matricula, data_admissao, data_desligamento, status_fa".split(", ")
     rows = [(None, None, None, m, None, None, None) for m in ("12", "12\n", "x")]

@@ -49,16 +49,17 @@ def hit_reviewers(spark: SparkSession, data_dir: str, start=AUDIT_START, end=AUD
     return hits.join(found, "login", "left").select("login", "reviewer_email", "level", "hits")
 
 
-def unified_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+def unified_audit_trail(spark: SparkSession, data_dir: str, landing_path: str | None = None) -> DataFrame:
     """Look-ups of the database log and of the portal's landing files in one layout, executives flagged.
 
-    Every row of both sources stays, rows with unreadable dates included.
+    Every row of both sources stays, rows with unreadable dates included. Landing lines and files
+    that give no record are stored under ``landing_path`` with the records.
     """
     log = logplan.typed_log(read_table(spark, data_dir, "lookup_log")).select(
         F.lit("log").alias("source"), F.col("seq").alias("record_id"), "actor", "subject_name", "subject_id",
         logplan.event_date("date_text").alias("event_date"), F.lit(None).cast("string").alias("channel"))
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000)).cast("int"))
-    portal = landing_records(spark, data_dir).select(
+    portal = landing_records(spark, data_dir, landing_path).select(
         F.lit("portal").alias("source"), F.col("event_id").alias("record_id"), F.col("login").alias("actor"),
         "subject_name", "subject_id", utc_day.alias("event_date"), "channel")
     names = bounded_broadcast(watchlist(spark, data_dir).where(not_terminated()).select(F.upper("employee_name").alias("_k"))
