@@ -43,6 +43,7 @@ def _texts():
         texts.append(" ".join(copy))
     texts += ["\n".join(prose(20) + passage + prose(30)) for _ in range(4)] + [" ".join(prose(3000))] * 2
     texts += ["same line here\n" * 30, *(" ".join(prose(60)) for _ in range(20))]
+    texts.append("a <|endoftext|> b<|endoftext|>c <|ENDOFTEXT|> <|startoftext|")
     return texts
 
 
@@ -150,7 +151,6 @@ def test_packing_keeps_every_token_once(docs, texts, nothing):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = pack_documents(docs, path, length=256).collect()
     by_doc, by_sequence = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
@@ -205,6 +205,28 @@ def test_source_mix(docs, texts, nothing):
     assert repetitions(nothing).count() == 0
 
 
+def test_source_mix_keeps_columns_and_draws_by_id(spark, docs):
+    clashing = docs.selectExpr("doc_id", "text", "source", "'own' AS size", "7 AS copies", "'c' AS _copy", "'s' AS _source", "true AS _named")
+    mixed = mix_sources(clashing)
+    assert mixed.columns == clashing.columns
+    assert {tuple(r)[3:] for r in mixed.collect()} == {("own", 7, "c", "s", True)}
+    # Without ids, texts are drawn one by one. A third of each text is wanted, so neither all nor none stay.
+    rows = [(None, f"word{i} " * 10, "a") for i in range(300)] + [(1, "w " * 100, "b")]
+    anonymous = repetitions(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1.0, 2.0))
+    taken = anonymous.where("doc_id IS NULL").groupBy("copies").count().collect()
+    assert len(taken) == 2 and min(r["count"] for r in taken) > 3
+
+
+def test_texts_under_one_id_keep_their_own_words(spark):
+    rng = random.Random(6)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    shared = prose(60)
+    texts = [(1, shared + prose(5)), (2, prose(40) + shared), (2, prose(200)), (2, prose(3) + shared + prose(9)), (2, prose(20))]
+    rows = remove_repeats(spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")).collect()
+    expected = [(i, " ".join(t if i == 1 else [w for w in t if w not in shared])) for i, t in texts]
+    assert sorted((r.doc_id, r.kept_text) for r in rows) == sorted(expected)
+
+
 def test_language_model_is_a_distribution(docs, texts, nothing):
     model = ngram_model.train(docs)
     rows = {r.doc_id: r for r in ngram_model.score(docs, model).collect()}

@@ -44,7 +44,8 @@ def repetitions(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), m
     """The documents with ``size`` (words), ``source_size``, ``target`` and ``copies``, one row each.
 
     ``copies`` is how often the mix takes the document, at most ``most`` times. A NULL or blank
-    text has size 0. NULL sources form one source. Columns of these names are replaced.
+    text has size 0. NULL sources form one source. A document without an id is drawn by its text.
+    Columns of these names are replaced.
     """
     added = ("size", "source_size", "target", "copies")
     docs = docs.drop(*(c for c in docs.columns if c in added))
@@ -53,13 +54,16 @@ def repetitions(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), m
     totals = sized.groupBy("_named", "_source").agg(F.sum("size").alias("source_size"))
     targets = bounded_broadcast(source_targets(totals, weights, most))
     rate = F.coalesce(F.least(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(most)), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 11) / float(1 << 53)
+    by = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit(seed), text_col)).otherwise(F.xxhash64(F.lit(seed), id_col))
+    draw = F.shiftrightunsigned(by, 11) / float(1 << 53)
     return (sized.join(targets, ["_named", "_source"])
             .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int"))
             .select(*docs.columns, *added))
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mix itself: every document as many times as ``repetitions`` says, with its own columns only."""
-    taken = repetitions(docs, **options).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    own = {name: f"_{i}" for i, name in enumerate(docs.columns)}  # so that no column of the documents is in the way
+    taken = repetitions(docs.toDF(*own.values()), id_col=own[id_col], text_col=own[text_col], source_col=own[source_col], **options)
+    copies = taken.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return copies.select(*own.values()).toDF(*own)

@@ -69,7 +69,11 @@ def _first_level(window: int):
 
 
 def _full_windows(window: int, half: int):
-    """All full windows that hold one of the text's repeated half-length windows."""
+    """All full windows that hold one of the text's repeated half-length windows.
+
+    ``_at`` is the place in the text and, 32 bits higher, the text's checksum: an id can stand for
+    several texts, whose places must not be mixed up.
+    """
     @words.frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -78,6 +82,8 @@ def _full_windows(window: int, half: int):
                 places = batch.column(2)
                 text = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy()))
                 at = places.flatten().to_numpy() + bounds[text]
+                inside = at + half <= bounds[text + 1]  # others belong to another text of the same id
+                at, text = at[inside], text[inside]
                 # Marks the starts from at - (window - half) to at; only those inside the text count.
                 marks = np.zeros(len(tokens) + 1, np.int64)
                 np.add.at(marks, np.maximum(at - (window - half), bounds[text]), 1)
@@ -85,8 +91,9 @@ def _full_windows(window: int, half: int):
                 starts, of = words.window_starts(bounds, window)
                 use = np.cumsum(marks)[starts] > 0
                 starts, of = starts[use], of[use]
+                sums = batch.column(3).to_numpy() >> 1
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(of)), pa.array((starts - bounds[of]).astype(np.int32)),
+                    [batch.column(0).take(pa.array(of)), pa.array((sums[of] << 32) + starts - bounds[of]),
                      pa.array(words.window_hashes(tokens, window)[starts].astype(np.int64))], ["_id", "_at", "_hash"])
     return run
 
@@ -97,11 +104,12 @@ def _runs(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for starts in batch.column(1):
-                s = np.sort(starts.values.to_numpy())
+            for starts in batch.column(2):
+                s = np.sort(starts.values.to_numpy()) & 0xFFFFFFFF
                 cut = np.flatnonzero(np.diff(s) > window) + 1
                 out.append(np.stack([s[np.r_[0, cut]], s[np.r_[cut - 1, len(s) - 1]] + window], axis=1).ravel())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.int32()))], ["_id", "_runs"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.list_(pa.int32()))],
+                                             ["_id", "_sum", "_runs"])
     return run
 
 
@@ -113,10 +121,11 @@ def _in_several(windows: DataFrame) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, ``_runs``): the word ranges of each document that an earlier document also holds.
+    """(id, ``_sum``, ``_runs``): the word ranges of each document that an earlier document also holds.
 
     A word is in a range if a window of ``window`` words around it also starts in a document
-    with a smaller id. ``_runs`` lists from, to, from, to and so on, counted in words.
+    with a smaller id. ``_runs`` lists from, to, from, to and so on, counted in words. ``_sum`` is
+    half the CRC-32 of the text, which tells texts under one id apart.
     """
     half = (window + 1) // 2
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
@@ -128,10 +137,11 @@ def repeated_runs(docs: DataFrame, window: int = 50, id_col: str = "doc_id", tex
         F.struct(F.col("_at").alias("at"), F.col("_starting").alias("h")))).alias("w")).select(
             "_id", "w.at", F.col("w.h").alias("_hash")).where("_hash IS NOT NULL")
     places = cut_lineage(_in_several(doubled).groupBy("_id").agg(F.array_distinct(F.collect_list("at")).alias("_places")), "places")
-    full = cut_lineage(texts.join(bounded_broadcast(places), "_id")
-                       .mapInArrow(_full_windows(window, half), "_id long, _at int, _hash long"), "windows")
-    later = _in_several(full).where("_first < _id").groupBy("_id").agg(F.collect_list("_at").alias("_starts"))
-    return cut_lineage(later.mapInArrow(_runs(window), "_id long, _runs array<int>"), "runs")
+    full = cut_lineage(texts.join(bounded_broadcast(places), "_id").select("_id", "_text", "_places", F.crc32("_text").alias("_sum"))
+                       .mapInArrow(_full_windows(window, half), "_id long, _at long, _hash long"), "windows")
+    later = (_in_several(full).where("_first < _id").groupBy("_id", F.shiftright("_at", 32).alias("_sum"))
+             .agg(F.collect_set("_at").alias("_starts")))
+    return cut_lineage(later.mapInArrow(_runs(window), "_id long, _sum long, _runs array<int>"), "runs")
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,12 +149,12 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
 
     ``kept_text`` joins the words that stay by one space. Windows are judged on the input, not
     on what is left. NULL texts have no words and an empty kept text; a document with a NULL id
-    is never changed beyond its spacing. Rows that repeat an id count as one document.
+    is never changed beyond its spacing. Different texts under one id take nothing from each other.
     """
     runs = repeated_runs(docs, window, id_col, text_col)
     listed = words.word_array(F.col("_text"))
     joined = (docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
-              .join(bounded_broadcast(runs), F.col("_doc") == F.col("_id"), "left"))
+              .join(bounded_broadcast(runs), (F.col("_doc") == F.col("_id")) & (F.shiftright(F.crc32("_text"), 1) == F.col("_sum")), "left"))
     pieces = lambda w: F.flatten(F.transform(
         F.sequence(F.lit(0), F.size("_runs"), F.lit(2)),
         lambda i: F.slice(w, F.coalesce(F.get("_runs", i - 1), F.lit(0)) + 1,
