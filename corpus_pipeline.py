@@ -33,8 +33,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return compression_quality.score(docs, model).where(F.col("score") >= GOOD).drop("score")
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Each pair of id and text once, with a number of its own in ``_row``.
+def _numbered(docs: DataFrame, key: str) -> DataFrame:
+    """Each pair of id and text once, with a number of its own in the new column ``key``.
 
     The number is the id. Where an id stands for several texts, all but one get a number from
     2**62 on, made from id and text. Rows without an id all stay, without a number.
@@ -42,22 +42,25 @@ def _numbered(docs: DataFrame) -> DataFrame:
     text = F.xxhash64("text")
     repeated = cut_lineage(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.min(text).alias("_first")).where("_rows > 1"), "repeated-ids")
-    rows = docs.withColumn("_row", F.col("doc_id"))
+    rows = docs.withColumn(key, F.col("doc_id"))
     if repeated.isEmpty():
         return rows
     few = bounded_broadcast(repeated)
     further = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
     distinct = (docs.join(few, "doc_id").dropDuplicates(["doc_id", "text"])
-                .withColumn("_row", F.when(text == F.col("_first"), F.col("doc_id")).otherwise(further)))
+                .withColumn(key, F.when(text == F.col("_first"), F.col("doc_id")).otherwise(further)))
     return rows.join(few, "doc_id", "left_anti").select(*rows.columns).unionByName(
         cut_lineage(distinct.select(*rows.columns), "repeated-rows"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near-copies, and one row of each repeated document."""
-    rows = _numbered(docs)
-    dropped = near_copies(rows, id_col="_row").where(~F.col("kept")).select("_row")
-    return rows.join(bounded_broadcast(cut_lineage(dropped, "dropped")), "_row", "left_anti").select(*docs.columns)
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    rows = _numbered(docs, key)
+    dropped = near_copies(rows, id_col=key).where(~F.col("kept")).select(key)
+    return rows.join(bounded_broadcast(cut_lineage(dropped, "dropped")), key, "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
