@@ -274,3 +274,35 @@ def test_clusters_follow_long_chains(spark):
     labels = {r.l: r.label for r in left.collect()}
     assert labels == {f"l{i:03d}": "l000" for i in range(60)} | {"x": "x", "alone": "alone"}
     assert {r.label for r in right.where("r <> 'y'").collect()} == {"l000"} and right.count() == 62
+
+
+def test_long_rule_lists_equal_rules_applied_one_by_one(spark):
+    import random
+    import re
+
+    from vigia.operators.rules import apply_rules
+
+    rng = random.Random(12)
+    word = lambda n: "".join(rng.choice("abcd") for _ in range(n))
+    # Made-up rules whose results other rules find again, with signs that patterns treat apart.
+    rules = {word(rng.randint(4, 9)): (rng.choice(("x", "", "$1", "a\\b", word(5))), rng.random() < 0.5) for _ in range(100_000)}
+    rules |= {"D.": ("DIR", False), "DIR": ("diretor", True), "  ": (" ", False), "é\\E(": ("[", True), "diretor": ("chefe", True)}
+    texts = ["D. x  y", "DIRX DIR-DIR", "é\\E( é\\E(a", None, "", "none", *(" ".join(word(rng.randint(1, 8)) for _ in range(4)) for _ in range(60))]
+    texts += ["D. x  y"] * 3
+
+    def one_by_one(text):
+        for find in sorted(rules, key=str.encode):
+            new, whole = rules[find]
+            if text and find in text:
+                text = re.sub(r"(?<![^\W_])" + re.escape(find) + r"(?![^\W_])", lambda _: new, text) if whole else text.replace(find, new)
+        return text
+
+    table = spark.createDataFrame([(f, *r) for f, r in rules.items()] + [(None, "x", True), ("", "x", False)],
+                                  "find string, replace string, whole_word boolean")
+    rows = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "i int, t string, _text string")
+    expected = {i: (t, "kept", one_by_one(t)) for i, t in enumerate(texts)}
+    assert sum(a != c for a, _, c in expected.values()) > 30
+    assert {r[0]: tuple(r)[1:] for r in apply_rules(rows, "t", table, "new").collect()} == expected
+    few = table.where("length(find) < 4 OR find LIKE 'D%' OR find LIKE 'd%r'")
+    by_index = apply_rules(rows, "t", few, "new", compiled=1).collect()
+    assert sorted(map(str, by_index)) == sorted(map(str, apply_rules(rows, "t", few, "new").collect()))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.text import normalize_id, strip_id_punctuation
+from vigia.operators.rules import apply_rules
 from vigia.operators.sinks import upsert
 from vigia.plans import roster as rp
 from vigia.session import read_table, work_path
@@ -90,8 +91,7 @@ ROSTER_BRONZE_INGEST_SQL = "SELECT " + ", ".join(
 def title_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster titles with abbreviations expanded by the find/replace list."""
     rules = rp.alias_rules(read_table(spark, data_dir, "title_aliases"))
-    r = _roster(spark, data_dir)
-    return r.select("nome", "cargo", rp.find_replace_expr(F.col("cargo"), rules).alias("title_std"))
+    return apply_rules(_roster(spark, data_dir).select("nome", "cargo"), "cargo", rules, "title_std")
 
 
 def tax_id_check(spark: SparkSession, data_dir: str) -> DataFrame:

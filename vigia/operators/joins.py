@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigia.functions.cols import as_col
-from vigia.plans.roster import MAX_ALIASES
+from vigia.operators.rules import apply_rules
 from vigia.session import bounded_broadcast
 
 
@@ -109,8 +109,8 @@ def find_replace(df: DataFrame, col: str, lookup: DataFrame, find: str = "find",
 
     ``whole=True``: a value equal to a ``find`` becomes its ``replace``
     (broadcast left join behind a size check, then ``coalesce``). Otherwise
-    every occurrence of every ``find`` is replaced in lookup order (the lookup
-    is a small control table compiled into one expression).
+    every occurrence of every ``find`` is replaced, in order of ``find``; the lookup may
+    have any number of rows (see ``apply_rules``).
     """
     target = out or col
     if whole:
@@ -119,10 +119,5 @@ def find_replace(df: DataFrame, col: str, lookup: DataFrame, find: str = "find",
         )
         joined = df.join(lk, as_col(col) == F.col("_find"), "left")
         return joined.withColumn(target, F.coalesce(F.col("_rep"), as_col(col))).drop("_find", "_rep")
-    rows = lookup.select(find, replace).orderBy(find, replace).limit(MAX_ALIASES + 1).collect()
-    if len(rows) > MAX_ALIASES:
-        raise ValueError(f"more than {MAX_ALIASES} find/replace rows")
-    expr = as_col(col)
-    for r in rows:
-        expr = F.replace(expr, F.lit(r[0]), F.lit(r[1]))
-    return df.withColumn(target, expr)
+    rules = lookup.select(F.col(find).alias("find"), F.col(replace).alias("replace"), F.lit(False).alias("whole_word"))
+    return apply_rules(df, col, rules, target)

@@ -18,8 +18,6 @@ from vigia.operators.sinks import write_table
 
 # Header cells that mean "no header" in a sheet exported to a table.
 _UNNAMED = re.compile(r"^(|Unnamed: ?\d+|_c\d+)$")
-# Largest find/replace list accepted (it is compiled into one expression).
-MAX_ALIASES = 1000
 ACTIVE = "ATIVO"
 # Columns of the roster sheet.
 ROSTER_COLUMNS = (
@@ -153,13 +151,7 @@ def find_replace_expr(c: Column, aliases: list[tuple[str, str, bool]]) -> Column
     return out
 
 
-def alias_rules(aliases: DataFrame) -> list[tuple[str, str, bool]]:
-    """The find/replace list in order of find, one row per find (smallest replace).
-
-    The list is a small control table; more than ``MAX_ALIASES`` rows is an error.
-    """
+def alias_rules(aliases: DataFrame) -> DataFrame:
+    """The find/replace list with one row per find (smallest replace)."""
     firsts = aliases.groupBy("find").agg(F.min(F.struct("replace", "whole_word")).alias("r"))
-    rows = firsts.orderBy("find").limit(MAX_ALIASES + 1).collect()
-    if len(rows) > MAX_ALIASES:
-        raise ValueError(f"more than {MAX_ALIASES} find/replace rows")
-    return [(r["find"], r["r"]["replace"], bool(r["r"]["whole_word"])) for r in rows]
+    return firsts.select("find", "r.replace", "r.whole_word")
