@@ -306,3 +306,19 @@ def test_long_rule_lists_equal_rules_applied_one_by_one(spark):
     few = table.where("length(find) < 4 OR find LIKE 'D%' OR find LIKE 'd%r'")
     by_index = apply_rules(rows, "t", few, "new", compiled=1).collect()
     assert sorted(map(str, by_index)) == sorted(map(str, apply_rules(rows, "t", few, "new").collect()))
+
+
+def test_batch_macro_runs_any_transform_per_parameter_row(spark):
+    import datetime as dt
+
+    from vigia.operators.macros import batch_macro
+
+    day = lambda n: dt.date(1970, 1, 1) + dt.timedelta(days=n) if n is not None else None
+    # Made-up rows before and after 1970, on the edges of windows and without a date.
+    rows = spark.createDataFrame([(i, day(n)) for i, n in enumerate([-40, -1, 0, 31, 32, 95, 96, 400, None, 32])], "i int, d date")
+    windows = {"a": (-40, -1), "b": (0, 95), "c": (50, 40), "d": (1000, 1001), "e": (32, 5000), "f": (None, 3)}
+    control = spark.createDataFrame([(k, day(a), day(b), 2) for k, (a, b) in windows.items()],
+                                    "param_id string, start_date date, end_date date, top int")
+    # A sorted limit that each parameter row sets: nothing that a join condition or one grouping could state.
+    found = batch_macro(rows, control, lambda part, p: part.orderBy(F.desc("i")).limit(p["top"]).agg(F.sum("i").alias("s")), "d")
+    assert sorted(map(tuple, found.collect())) == [("a", 1), ("b", 14), ("c", None), ("d", None), ("e", 16), ("f", None)]

@@ -7,7 +7,7 @@ parameters default to the full audit span (see ``vigia.jobs.params``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.text import composite_key, prefix_flag_array
@@ -20,7 +20,9 @@ from vigia.jobs.sql_common import (
     WATCHLIST_CTE,
     conformed_cte,
 )
+from vigia.operators.macros import batch_macro
 from vigia.operators.reconcile import multiset_diff
+from vigia.operators.sets import top_groups
 from vigia.operators.sinks import overwrite_parquet
 from vigia.plans.log import GOLD_COLUMNS
 from vigia.operators.windows import first_per_key, later_rows, numbered_copies
@@ -241,6 +243,29 @@ JOIN pw w ON w.param_id = p.param_id AND upper(c.subject_name) = upper(w.employe
 WHERE {QUALIFYING_SQL}"""
 
 
+def audit_param_top_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` users with most hits in each audit setup, with the taxpayer ids they looked up.
+
+    Each setup is an audit of its own, run on the look-ups of its window.
+    """
+    roster = _roster(spark, data_dir)
+
+    def top_users(log: DataFrame, setup: Row) -> DataFrame:
+        staff = roster if setup["company"] is None else roster.where(F.col("empresa") == setup["company"])
+        listed = wl.build_watchlist(staff, setup["prefixes"] or ())
+        return top_groups(wl.watchlist_hits(log, listed), "actor", "subject_id", k, "hits", "distinct_ids")
+
+    log = logplan.conform_log(_log(spark, data_dir))
+    return batch_macro(log, read_table(spark, data_dir, "audit_params"), top_users, "event_date")
+
+
+AUDIT_PARAM_TOP_USERS_SQL = f"""WITH runs AS ({AUDIT_PARAM_RUNS_SQL}),
+users AS (SELECT param_id, actor, CAST(count(*) AS BIGINT) AS hits, CAST(count(DISTINCT subject_id) AS BIGINT) AS distinct_ids
+          FROM runs GROUP BY param_id, actor),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY param_id ORDER BY hits DESC, actor NULLS LAST) AS INTEGER) AS rank FROM users)
+SELECT param_id, rank, actor, hits, distinct_ids FROM ranked WHERE rank <= 10"""
+
+
 # ---------------------------------------------------------------- repeats
 
 def _parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
