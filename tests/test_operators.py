@@ -322,3 +322,20 @@ def test_batch_macro_runs_any_transform_per_parameter_row(spark):
     # A sorted limit that each parameter row sets: nothing that a join condition or one grouping could state.
     found = batch_macro(rows, control, lambda part, p: part.orderBy(F.desc("i")).limit(p["top"]).agg(F.sum("i").alias("s")), "d")
     assert sorted(map(tuple, found.collect())) == [("a", 1), ("b", 14), ("c", None), ("d", None), ("e", 16), ("f", None)]
+
+
+def test_only_unequal_parts_are_compared_row_by_row(spark):
+    from collections import Counter
+
+    from vigia.operators.reconcile import unequal_parts
+
+    rows = [(i % 5000 if i % 7 else None, f"v{i % 900}") for i in range(20_000)]
+    # Made-up drift: one row lost, one doubled, one changed; the rest only changes its order.
+    changed = rows[:50][::-1] + rows[51:] + [rows[70], (-3, "new")]
+    a, b = (spark.createDataFrame(r, "k long, v string") for r in (rows, changed))
+    assert unequal_parts(a, a.orderBy("v"), ["k", "v"]).count() == 0
+    assert 3 <= unequal_parts(a, b, ["k", "v"]).count() < 100
+    differ = Counter(map(tuple, whole_row_diff(a, b, ["k", "v"]).collect()))
+    lost, extra = Counter(rows) - Counter(changed), Counter(changed) - Counter(rows)
+    assert differ == {("expected_only", *r): n for r, n in lost.items()} | {("actual_only", *r): n for r, n in extra.items()}
+    assert [tuple(r) for r in compare_keys(a, b, ["k"]).collect()] == [("actual_only", -3)]

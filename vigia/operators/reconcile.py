@@ -4,7 +4,8 @@ Six comparisons, each a small long-form DataFrame with a ``passed`` flag:
 row counts, column names, column types, NULL counts, numeric aggregates and
 keys, plus a whole-row multiset difference. Each side is scanned by one
 aggregate per comparison; only schemas (bounded metadata) are read on the
-driver.
+driver. Keys and whole rows are first compared by checksums, so equal parts
+of two tables are never shuffled.
 """
 
 from __future__ import annotations
@@ -114,11 +115,33 @@ def compare_keys(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) ->
     notnull = F.lit(True)
     for k in keys:
         notnull = notnull & as_col(k).isNotNull()
-    e = expected.select(*keys).where(notnull).distinct()
-    a = actual.select(*keys).where(notnull).distinct()
-    return e.join(a, list(keys), "left_anti").select(F.lit("expected_only").alias("side"), *keys).unionByName(
-        a.join(e, list(keys), "left_anti").select(F.lit("actual_only").alias("side"), *keys)
-    )
+    rows = unequal_parts(expected.where(notnull), actual.where(notnull), keys)
+    sides = rows.groupBy(*map(as_col, keys)).agg(F.max("_l").alias("_l"), F.max("_r").alias("_r")).where("_l + _r = 1")
+    return sides.select(F.when(F.col("_l") == 1, "expected_only").otherwise("actual_only").alias("side"), *map(as_col, keys))
+
+
+def _tagged(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows of both sides, with 1 in ``_l`` or ``_r`` for the side they are from."""
+    return left.select(*[as_col(c) for c in cols], F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*[as_col(c) for c in cols], F.lit(0).alias("_l"), F.lit(1).alias("_r")))
+
+
+def unequal_parts(left: DataFrame, right: DataFrame, cols: Sequence[str], parts: int = 4096) -> DataFrame:
+    """Tagged rows of both sides, without the parts in which the two sides are equal.
+
+    A part is a range of hash values. Each task sums row hashes per part and side, so a comparison
+    moves at most ``parts`` sums per task. Where they agree, the part is left out; the chance that
+    they agree by accident is that of a 64-bit collision. Both sides are read twice, so store them
+    first if they are costly.
+    """
+    rows = _tagged(left, right, cols)
+    hashed = rows.withColumn("_h", F.xxhash64(*[as_col(c) for c in cols]))
+    part = F.pmod("_h", F.lit(parts))
+    sign = F.col("_l") - F.col("_r")
+    low, high = F.col("_h").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("_h", 32)
+    sums = hashed.groupBy(part.alias("_part")).agg(F.sum(sign).alias("_n"), F.sum(sign * low).alias("_s"), F.sum(sign * high).alias("_t"))
+    unequal = F.broadcast(sums.where("_n != 0 OR _s != 0 OR _t != 0").select("_part"))  # at most ``parts`` rows
+    return hashed.withColumn("_part", part).join(unequal, "_part", "left_semi").select(*rows.columns)
 
 
 def multiset_diff(left: DataFrame, right: DataFrame, cols: Sequence[str], left_tag: str = "expected_only",
@@ -128,9 +151,10 @@ def multiset_diff(left: DataFrame, right: DataFrame, cols: Sequence[str], left_t
     Both sides are tagged and counted per distinct row in one aggregation
     (map-side combined); each row is then repeated by its surplus on one side.
     """
-    tagged = left.select(*[as_col(c) for c in cols], F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
-        right.select(*[as_col(c) for c in cols], F.lit(0).alias("_l"), F.lit(1).alias("_r"))
-    )
+    return _surplus(_tagged(left, right, cols), cols, left_tag, right_tag, side)
+
+
+def _surplus(tagged: DataFrame, cols: Sequence[str], left_tag: str, right_tag: str, side: str) -> DataFrame:
     counts = tagged.groupBy(*[as_col(c) for c in cols]).agg(F.sum("_l").alias("_nl"), F.sum("_r").alias("_nr"))
     surplus = counts.where(F.col("_nl") != F.col("_nr")).select(
         *[as_col(c) for c in cols],
@@ -142,7 +166,7 @@ def multiset_diff(left: DataFrame, right: DataFrame, cols: Sequence[str], left_t
 
 def whole_row_diff(expected: DataFrame, actual: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows of either side not matched on the other, counting multiplicity (NULLs equal)."""
-    return multiset_diff(expected, actual, cols)
+    return _surplus(unequal_parts(expected, actual, cols), cols, "expected_only", "actual_only", "side")
 
 
 def reconcile(expected: DataFrame, actual: DataFrame, keys: Sequence[str], tol: float = 1e-6) -> DataFrame:
