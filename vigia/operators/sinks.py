@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.cols import as_col
 from vigia.functions.dates import as_date, lit_date
-from vigia.session import path_exists
+from vigia.session import folder_names
 
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -65,16 +65,11 @@ def replace_window(df: DataFrame, path: str, date_col: str, start, end) -> DataF
     ).first()
     if probe["outside"]:
         raise ValueError(f"rows outside the window {first}..{last}")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        if path_exists(spark, path):
-            _empty_stale_partitions(df, path, date_col, first, last, set(probe["days"]))
-        # Rebalance on the partition column: few files per date, skewed dates split by
-        # adaptive execution, small ones coalesced.
-        df.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    _empty_stale_partitions(df, path, date_col, first, last, set(probe["days"]))
+    # Rebalance on the partition column: few files per date, skewed dates split by
+    # adaptive execution, small ones coalesced.
+    (df.hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(date_col).parquet(path))
     return read_partitioned(spark, path, df.schema)
 
 
@@ -88,17 +83,13 @@ def _empty_stale_partitions(df: DataFrame, path: str, date_col: str, first: dt.d
                             new_days: set) -> None:
     """Overwrites, with no rows, the window's existing partitions that get no new rows.
 
-    The number of days is bounded by the window; the distinct new dates are
-    bounded metadata.
+    The history's folders are listed once.
     """
-    spark = df.sparkSession
     empty = df.drop(date_col).where(F.lit(False))
-    day = first
-    while day <= last:
-        part = f"{path.rstrip('/')}/{date_col}={day.isoformat()}"
-        if day not in new_days and path_exists(spark, part):
-            empty.coalesce(1).write.mode("overwrite").parquet(part)
-        day += dt.timedelta(days=1)
+    for name in folder_names(df.sparkSession, path):
+        column, _, value = name.partition("=")
+        if column == date_col and first.isoformat() <= value <= last.isoformat() and as_date(value) not in new_days:
+            empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
 
 
 def upsert(target: DataFrame, updates: DataFrame, key, path: str) -> DataFrame:

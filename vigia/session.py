@@ -130,6 +130,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _fs_status(spark, path) is not None
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return [status.getPath().getName() for status in listed if status.isDirectory()]
+
+
 def move_over(spark: SparkSession, source: str, target: str) -> None:
     """Renames a file to ``target`` in one step, replacing a file of that name."""
     jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
