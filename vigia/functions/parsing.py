@@ -1,4 +1,4 @@
-"""Parsing and formatting expressions: regex, splitting, JSON, XML, padding and money."""
+"""Parsing and formatting expressions: splitting, JSON, XML, money and conditions."""
 
 from __future__ import annotations
 
@@ -10,26 +10,6 @@ from pyspark.sql import functions as F
 from vigia.functions.cols import ColumnOrName, as_col
 
 
-def regex_replace(c: ColumnOrName, pattern: str, repl: str) -> Column:
-    """Replaces every match of a Java regular expression."""
-    return F.regexp_replace(as_col(c), pattern, repl)
-
-
-def regex_extract(df: DataFrame, col: str, pattern: str, groups: Sequence[str]) -> DataFrame:
-    """Capture groups 1..n to named columns ('' when the pattern does not match)."""
-    return df.withColumns({name: F.regexp_extract(as_col(col), pattern, i + 1) for i, name in enumerate(groups)})
-
-
-def text_match(c: ColumnOrName, pattern: str, mode: str = "regex") -> Column:
-    """Regex (``rlike``), ``prefix`` or ``contains`` test."""
-    col = as_col(c)
-    if mode == "prefix":
-        return col.startswith(pattern)
-    if mode == "contains":
-        return col.contains(pattern)
-    return col.rlike(pattern)
-
-
 def text_to_columns(df: DataFrame, col: str, delim: str, names: Sequence[str]) -> DataFrame:
     """Splits text into n columns (missing parts are NULL; the delimiter is literal)."""
     import re
@@ -55,26 +35,11 @@ def json_path(c: ColumnOrName, path: str) -> Column:
     return F.get_json_object(as_col(c), path)
 
 
-def xml_parse(c: ColumnOrName, schema: str, row_tag: str = "ROW") -> Column:
-    """XML text to a struct with a declared schema."""
-    return F.from_xml(as_col(c), schema, {"rowTag": row_tag})
-
-
 def xml_path(c: ColumnOrName, path: str) -> Column:
     """One value by XPath, as text ('' when absent)."""
     return F.xpath_string(as_col(c), F.lit(path))
 
 
-def pad_left(c: ColumnOrName, width: int, fill: str = "0") -> Column:
-    """Left-pads the text form of a value to ``width``."""
-    return F.lpad(as_col(c).cast("string"), width, fill)
-
-
-def substring0(c: ColumnOrName, start: int, length: int) -> Column:
-    """Zero-based substring."""
-    return F.substring(as_col(c).cast("string"), start + 1, length)
-
-
 def money(c: ColumnOrName, precision: int = 18, scale: int = 2) -> Column:
     """Fixed-point decimal value (exact arithmetic downstream)."""
     return as_col(c).cast(f"decimal({precision},{scale})")
