@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.text import normalize_id, strip_id_punctuation
+from vigia.operators.keyed import create_keyed, merge_keyed
 from vigia.operators.rules import apply_rules
-from vigia.operators.sinks import upsert
 from vigia.plans import roster as rp
-from vigia.session import read_table, work_path
+from vigia.session import path_exists, read_table, work_path
 from vigia.sources.workbook import read_workbooks
 
 BATCH_ID = "roster-2026-12-31"
@@ -116,8 +116,15 @@ TAX_ID_CHECK_SQL = r"""SELECT nome, cpf AS tax_id, replace(replace(cpf, '.', '')
 FROM staff_roster"""
 
 
-def upsert_roster(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Former-staff sheet merged into the roster by normalized taxpayer id, written to a new path."""
-    target = _roster(spark, data_dir)
-    updates = rp.union_by_position([target.limit(0), _leavers(spark, data_dir)])
-    return upsert(target, updates, normalize_id("cpf"), path or work_path(spark, "roster_merged"))
+def upsert_roster(spark: SparkSession, data_dir: str, path: str | None = None, batch: str = BATCH_ID,
+                  buckets: int = 16) -> DataFrame:
+    """Former-staff sheet merged into a copy of the roster by normalized taxpayer id.
+
+    The copy at ``path`` is kept in key buckets. The first run fills it from the roster; every
+    later one merges its batch and rewrites only the buckets that hold the batch's ids.
+    """
+    target, key = _roster(spark, data_dir), normalize_id("cpf")
+    path = path or work_path(spark, "roster_merged")
+    if not path_exists(spark, path):
+        create_keyed(target, key, path, buckets)
+    return merge_keyed(rp.union_by_position([target.limit(0), _leavers(spark, data_dir)]), key, path, batch, buckets=buckets)

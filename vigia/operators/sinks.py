@@ -1,4 +1,4 @@
-"""Sinks: table writes, window replacement, merges, routed and clustered files.
+"""Sinks: table writes, window replacement, routed and clustered files.
 
 Writes go to Parquet folders (or catalog tables over them). Every sink here
 is safe to run twice: a rerun with the same inputs leaves the same files.
@@ -92,22 +92,6 @@ def _empty_stale_partitions(df: DataFrame, path: str, date_col: str, first: dt.d
             empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
 
 
-def upsert(target: DataFrame, updates: DataFrame, key, path: str) -> DataFrame:
-    """Merges ``updates`` into ``target`` on a key expression and writes to a new path.
-
-    Output: target rows whose key is NULL, '' or absent from the updates; update
-    rows with a NULL or '' key; one update row per other key. Never in place.
-    """
-    k_t = target.withColumn("_key", key)
-    k_u = updates.withColumn("_key", key)
-    valid = F.col("_key").isNotNull() & (F.col("_key") != "")
-    kept = k_t.join(k_u.where(valid).select("_key").distinct(), "_key", "left_anti")
-    blank_updates = k_u.where(~valid)
-    one_per_key = k_u.where(valid).dropDuplicates(["_key"])
-    merged = kept.unionByName(blank_updates).unionByName(one_per_key).drop("_key")
-    return overwrite_parquet(merged, path)
-
-
 def write_by_group(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> DataFrame:
     """Routes rows to one folder per value of ``by`` (the column leaves the files), overwriting."""
     df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).format(fmt).save(path)

@@ -130,6 +130,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _fs_status(spark, path) is not None
 
 
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Leaves an empty file as the sign that a step is complete."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in a folder; none if it does not exist."""
     if not path_exists(spark, path):
