@@ -16,6 +16,7 @@ import pytest
 
 import corpus_pipeline
 from vigia.llm import compression_quality, ngram_model
+from vigia.llm import vector_copies as vector_copies_module
 from vigia.llm.mixing import mix_sources, repetitions
 from vigia.llm.near_copies import near_copies
 from vigia.llm.packing import pack_documents, plan_slots
@@ -104,12 +105,14 @@ def test_crowded_buckets_are_compared_in_full(spark):
     made = []
     for i in range(60):
         copy = list(base)
-        for at in rng.sample(range(300), 9):
+        for at in rng.sample(range(300), 4 + i % 3):
             copy[at] = f"n{i}-{at}"
         made.append((i, " ".join(copy)))
     shingles = {i: {tuple(t.split()[k: k + 4]) for k in range(297)} for i, t in made}
-    top = _groups((a, b) for a in shingles for b in shingles if a < b and 100 * len(shingles[a] & shingles[b])
-                  >= 80 * len(shingles[a] | shingles[b]))
+    links = [(a, b) for a in shingles for b in shingles if a < b and 100 * len(shingles[a] & shingles[b])
+             >= 80 * len(shingles[a] | shingles[b])]
+    top = _groups(links)
+    assert len(links) > 30 and len({top(i) for i in shingles}) > 5
     rows = near_copies(spark.createDataFrame(made, "doc_id long, text string"), shingle=4).collect()
     assert {r.doc_id: r.component_id for r in rows} == {i: top(i) for i in shingles}
 
@@ -355,7 +358,10 @@ def test_url_rules(spark):
         ("a.example.net", "/en/1", "example.net/en/", "allow")]
 
 
-def test_vector_copies(spark):
+@pytest.mark.parametrize("per_cell, block", [(2000, 1500), (9, 4)])
+def test_vector_copies(spark, monkeypatch, per_cell, block):
+    monkeypatch.setattr(vector_copies_module, "PER_CELL", per_cell)  # few: several cells, each of several blocks
+    monkeypatch.setattr(vector_copies_module, "BLOCK", block)
     rng = np.random.default_rng(4)
     base = rng.normal(size=(40, 8))
     vectors = [v + rng.normal(size=8) * s for v in base for s in (0, 0, 0.1, 0.25)]

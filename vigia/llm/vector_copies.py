@@ -1,9 +1,11 @@
 """Near-copies among vectors: an exact range join in cells around pivots.
 
 1. Equal vectors collapse to one representative with its number of copies.
-2. Each unit vector belongs to the cell of its nearest pivot. Two vectors within distance r
-   can only be in different cells if each is at most 2 r further from the other's pivot than
-   from its own (triangle inequality). Such vectors also visit the other's cell.
+2. Each unit vector belongs to the cell of its nearest pivot; a label uses as many pivots as its
+   number of vectors asks for. Two vectors within distance r can only be in different cells if
+   each is at most 2 r further from the other's pivot than from its own (triangle inequality),
+   and at most r from the plane halfway between the pivots. Such vectors also visit the other's
+   cell.
 3. Every cell is joined on its own. A cell with many vectors is cut into blocks, and each pair
    of blocks is one task, so no task grows with the cell.
 4. A task returns a row per vector, not per pair: how many vectors it links to, and the
@@ -38,6 +40,8 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 def _cells(pivots: dict[int, np.ndarray], radius: float):
     """Assigns each vector to its nearest pivot's cell, and to the cells before it that it may link into."""
+    apart = {size: np.sqrt(np.maximum(2 - 2 * p @ p.T, 0)) for size, p in pivots.items()}
+
     @words.frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,15 +50,17 @@ def _cells(pivots: dict[int, np.ndarray], radius: float):
                 part = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 p = pivots[int(size)]
                 far = np.sqrt(np.maximum(2 - 2 * _matrix(part.column(3)) @ p.T, 0))
+                far[np.arange(len(p)) >= part.column(4).to_numpy()[:, None]] = np.inf
                 home = far.argmin(axis=1)
-                near = far[np.arange(len(home)), home]
-                visits = (far <= near[:, None] + 2 * radius + 1e-9) & (np.arange(len(p)) < home[:, None])
+                near = far[np.arange(len(home)), home][:, None]
+                visits = (far <= near + 2 * radius + 1e-9) & (np.arange(len(p)) < home[:, None])
+                visits &= far ** 2 - near ** 2 <= 2 * radius * apart[int(size)][home] + 1e-9
                 visits[np.arange(len(home)), home] = True
                 row, cell = np.nonzero(visits)
                 out = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [*out.columns, pa.array(cell.astype(np.int32)), pa.array(cell == home[row])],
-                    [*out.schema.names, "_cell", "_home"])
+                    [*out.columns[:4], pa.array(cell.astype(np.int32)), pa.array(cell == home[row])],
+                    [*out.schema.names[:4], "_cell", "_home"])
     return run
 
 
@@ -131,7 +137,11 @@ def vector_copies(vectors: DataFrame, threshold: float = 0.93, id_col: str = "ve
                              F.col("_id").alias("component_id"), F.lit(True).alias("kept"))
 
     kind = dict(classes.dtypes)["_label"]
-    placed = cut_lineage(classes.select(F.col("_rep").alias("_id"), "_label", "_copies", "_vector").mapInArrow(
+    sized = classes.withColumn("_size", F.size("_vector"))
+    pivots_used = sized.groupBy("_label", "_size").agg(
+        F.least(F.lit(MAX_PIVOTS), F.ceil(F.count(F.lit(1)) / PER_CELL)).cast("int").alias("_pivots"))
+    placed = cut_lineage(sized.join(bounded_broadcast(pivots_used), ["_label", "_size"]).select(
+        F.col("_rep").alias("_id"), "_label", "_copies", "_vector", "_pivots").mapInArrow(
         _cells(pivots, math.sqrt(max(0.0, 2 - 2 * threshold))),
         f"_id long, _label {kind}, _copies long, _vector array<double>, _cell int, _home boolean")
         .withColumn("_size", F.size("_vector")), "cells")
