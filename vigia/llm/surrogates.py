@@ -10,6 +10,7 @@ clash is left. Only those entities have to be looked up when texts are rewritten
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import random
 import re
 import string
@@ -41,9 +42,13 @@ _PLAIN = re.compile(rf"(?<!\w){_WORD}(?!\w)")
 _PIECE = re.compile(_LETTERS)
 _ENTITY = re.compile("|".join((
     r"(?P<email>(?<![\w.+-])[\w.+-]++@(?:[\w-]+\.)+[A-Za-z]{2,}(?![\w-]))",
-    r"(?P<secret>(?<=token = \")[^\s\"]{8,}|(?<=key = \")[^\s\"]{8,}|(?<=secret = \")[^\s\"]{8,}"
-    r"|(?<=password = \")[^\s\"]{8,}|(?<![\w])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?!\w))",
+    # In configuration files, JSON, YAML and query strings; without quotes only with letters and digits.
+    r"(?P<assigned>(?i:passw(?:or)?d|pwd|secret|token|api[_-]?key|access[_-]?key)[\"']?(?: {0,3}[:=] {0,3}[\"']|=)"
+    r"(?P<value>(?<=\")[^\s\"]{8,}|(?<=')[^\s']{8,}|(?<==)(?=[^\s&;,]*\d)(?=[^\s&;,]*[A-Za-z])[^\s\"'&;,<>()]{8,}))",
+    r"(?P<secret>(?<=key = \")[^\s\"]{8,}|(?<![\w])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?!\w))",
     r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))",
+    r"(?P<ip6>(?<![\w:.])(?=[A-Fa-f]{0,3}\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:]))",
     r"(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?!\w))",
     r"(?P<phone>(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
     r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))",
@@ -54,7 +59,7 @@ _ENTITY = re.compile("|".join((
 )))
 
 # Every entity holds a digit or one of these, and none goes over a line's end.
-_HINT = rf'[0-9@]|AKIA|[a-f]{{32}}|[A-F]{{32}}|= "|(?:{_MALE}|{_FEMALE})\.? '
+_HINT = rf'[0-9@]|AKIA|[a-f]{{32}}|[A-F]{{32}}|= {{0,3}}["\']|(?:{_MALE}|{_FEMALE})\.? '
 _LINE_HINT = re.compile(_HINT)
 
 # Names are made of syllables; the last sound of a given name tells its gender.
@@ -78,6 +83,18 @@ def _luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def _is_ip6(found: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(found))
+    except ValueError:
+        return False
+
+
+def _account_check(account: str) -> int:
+    """Remainder that is 1 for a valid international bank account number."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
 def _forms(secret: str) -> int:
     """How many secrets have letters, digits and other characters in the same places."""
     return 26 ** sum(map(str.isalpha, secret)) * 10 ** sum(map(str.isdigit, secret))
@@ -96,6 +113,8 @@ def canonical(kind: str, found: str) -> str:
         return re.sub(r"\D", "", found)
     if kind == "iban":
         return found.replace(" ", "")
+    if kind == "ip6":
+        return str(ipaddress.IPv6Address(found))
     if kind in NAMES:
         return re.sub("['’]", "", found).lower()
     return found if kind == "secret" else found.lower()
@@ -117,6 +136,8 @@ def draw(key: bytes, kind: str, value: str, attempt: int) -> str:
         return circle[circle.index(letter) - 1] if letter in letters else rng.choice(letters)
     if kind == "ip":
         return ".".join(str(rng.randrange(1, 255)) for _ in range(4))
+    if kind == "ip6":  # within the range kept for examples
+        return str(ipaddress.IPv6Address((0x20010DB8 << 96) + rng.getrandbits(96)))
     if kind == "secret" and (attempt > 3 or _forms(value) < 1_000_000):
         return "".join(rng.choice(string.ascii_letters + string.digits) for _ in value)
     letters = "abcdef" if kind == "secret" and re.fullmatch("[0-9a-fA-F]+", value) else "abcdefghijklmnopqrstuvwxyz"
@@ -127,6 +148,8 @@ def draw(key: bytes, kind: str, value: str, attempt: int) -> str:
         for i, c in enumerate(value[keep:]))
     if kind == "card" and _luhn(value) == 0:
         made = next(made[:-1] + d for d in "0123456789" if _luhn(made[:-1] + d) == 0)
+    if kind == "iban" and _account_check(value) == 1:
+        made = f"{made[:2]}{98 - _account_check(made[:2] + '00' + made[4:]):02d}{made[4:]}"
     return made
 
 
@@ -142,10 +165,12 @@ def _addressed(text: str) -> Iterator[tuple[int, int, str, str]]:
     at = 0
     for line in text.split("\n"):
         for m in _ENTITY.finditer(line) if _LINE_HINT.search(line) else ():
-            if m.lastgroup == "secret" and _is_mask(m[0]):
-                continue
             if m.lastgroup != "name":
-                yield at + m.start(), at + m.end(), m.lastgroup, m[0]
+                kind, group = ("secret", "value") if m.lastgroup == "assigned" else (m.lastgroup, m.lastgroup)
+                # After a colon, a quoted word without a digit is more likely prose.
+                prose = group == "value" and "=" not in line[m.start():m.start("value")] and not re.search(r"\d", m["value"])
+                if not (prose or kind == "secret" and _is_mask(m[group]) or kind == "ip6" and not _is_ip6(m[0])):
+                    yield at + m.start(group), at + m.end(group), kind, m[group]
                 continue
             for p in _PIECE.finditer(line, *m.span("given")):
                 kind, found = ("male" if m["male"] else "female", p[0]) if len(p[0]) > 1 else (
@@ -191,7 +216,7 @@ def rewrite(text: str, surrogate: Callable[[str, str], str]) -> tuple[str, int]:
             made = made.upper()
         elif kind in NAMES:
             made = made.upper() if found.isupper() else made.capitalize() if found[0].isupper() else made
-        elif kind not in ("email", "ip", "secret"):
+        elif kind not in ("email", "ip", "ip6", "secret"):
             made = _in_format(found, made)
         out += text[at:start], made
         at, n = end, n + 1
