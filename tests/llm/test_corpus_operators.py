@@ -16,6 +16,7 @@ import pytest
 
 import corpus_pipeline
 from vigia.llm import compression_quality, ngram_model
+from vigia.llm import repeated_passages as passages_module
 from vigia.llm import vector_copies as vector_copies_module
 from vigia.llm.mixing import mix_sources, repetitions
 from vigia.llm.near_copies import near_copies
@@ -117,7 +118,9 @@ def test_crowded_buckets_are_compared_in_full(spark):
     assert {r.doc_id: r.component_id for r in rows} == {i: top(i) for i in shingles}
 
 
-def test_repeated_passages(docs, texts, nothing):
+@pytest.mark.parametrize("share", [50_000, 1])
+def test_repeated_passages(docs, texts, nothing, monkeypatch, share):
+    monkeypatch.setattr(passages_module, "SHARE", share)  # 1: common windows are dealt over several tasks
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     first = {}
     for i, w in words.items():
@@ -291,6 +294,26 @@ def test_secrets_of_few_forms_get_surrogates(spark):
     assert re.fullmatch("[a-z]{4}-[0-9]{4}-[a-z]{4}", made[-1])
 
 
+def test_secrets_in_files_and_machine_addresses(spark):
+    # All credentials, accounts and addresses are made up for this test.
+    texts = ['password: "hunter2secret"', '{"api_key": "sk-12ab34cd56ef"}', "url?token=abc123def456&page=2", "DB_PASSWORD='correct-horse'",
+             "from 2001:0db8:0:0:0:0:0:1 to 2001:db8::1", "Pay DE89 3704 0044 0532 0130 00 or DE89370400440532013000",
+             'the secret: "everything"', "std::sort 12:30:45 dead::beef a1::b2::c3 00:1b:44:11:3a:b7", "token = lexer.next(2)"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r for r in replace_personal_data(table, b"k", count_col="n").collect()}
+    assert [out[i].n for i in range(9)] == [1, 1, 1, 1, 2, 2, 0, 0, 0]
+    assert all(out[i].text == texts[i] for i in (6, 7, 8))
+    assert re.fullmatch(r'password: "[a-z]{6}\d[a-z]{6}"', out[0].text) and "hunter" not in out[0].text
+    assert re.fullmatch(r'\{"api_key": "[a-z]{2}-(\d\d[a-z]{2}){3}"\}', out[1].text)
+    assert re.fullmatch(r"url\?token=([a-z]{3}\d{3}){2}&page=2", out[2].text) and "abc123" not in out[2].text
+    assert re.fullmatch(r"DB_PASSWORD='[a-z]{7}-[a-z]{5}'", out[3].text) and "horse" not in out[3].text
+    one, other = re.fullmatch("from (.*) to (.*)", out[4].text).groups()
+    assert one == other and one.startswith("2001:db8:") and one != "2001:db8::1"
+    spaced, plain = re.fullmatch("Pay (.*) or (.*)", out[5].text).groups()
+    assert spaced.replace(" ", "") == plain != "DE89370400440532013000"
+    assert int(plain[4:] + "1314" + plain[2:4]) % 97 == 1
+
+
 def test_given_names_stay_apart(spark):
     # Made-up people. With this many names, some of the first draws are the same.
     names = ["".join(p).capitalize() for p in itertools.product("bdfgk", "aeiou", "lmnrs", "aeiou", "lmnrst")]

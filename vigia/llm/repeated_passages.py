@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from vigia.llm import words
 from vigia.session import bounded_broadcast, cut_lineage
 
+SHARE = 50_000  # windows of one hash that a task always takes
+
 
 def _over(values: np.ndarray, length: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` (minimum or maximum) over every run of ``length`` values, by doubling."""
@@ -114,10 +116,26 @@ def _runs(window: int):
 
 
 def _in_several(windows: DataFrame) -> DataFrame:
-    """The windows whose hash occurs in more than one document, with the smallest id as ``_first``."""
-    several = (windows.groupBy("_hash").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"))
-               .where("_first < _last").drop("_last"))
-    return windows.join(several, "_hash")
+    """The windows whose hash occurs in more than one document, with the smallest id as ``_first``.
+
+    A passage that very many documents hold would bring all its windows to one task. A hash with
+    more than a task's share of the windows is therefore dealt over several tasks.
+    """
+    spark = windows.sparkSession
+    several = cut_lineage(windows.groupBy("_hash").agg(
+        F.min("_id").alias("_first"), F.max("_id").alias("_last"), F.count(F.lit(1)).alias("_rows"))
+        .where("_first < _last").drop("_last"), "repeated")
+    total = several.agg(F.sum("_rows")).first()[0] or 0
+    share = max(SHARE, total // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    several = several.withColumn("_parts", F.ceil(F.col("_rows") / share).cast("int")).drop("_rows")
+    common = several.where("_parts > 1").select("_hash", "_parts")  # fewer than there are shuffle partitions
+    if common.isEmpty():
+        return windows.join(several.drop("_parts"), "_hash")
+    dealt = windows.join(F.broadcast(common), "_hash", "left").withColumn(
+        "_part", F.coalesce(F.pmod(F.xxhash64("_id", "_at"), "_parts"),
+                            F.lit(0)).cast("int")).drop("_parts")
+    return dealt.join(several.select("_hash", "_first", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")),
+                      ["_hash", "_part"]).drop("_part")
 
 
 def repeated_runs(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,10 +151,10 @@ def repeated_runs(docs: DataFrame, window: int = 50, id_col: str = "doc_id", tex
         _first_level(window), "_id long, _at int, _hash long, _ending long, _starting long"), "windows")
     short = (half + 1) // 2
     doubled = _in_several(level).select("_id", F.explode(F.array(
-        F.struct((F.col("_at") - (half - short)).alias("at"), F.col("_ending").alias("h")),
-        F.struct(F.col("_at").alias("at"), F.col("_starting").alias("h")))).alias("w")).select(
-            "_id", "w.at", F.col("w.h").alias("_hash")).where("_hash IS NOT NULL")
-    places = cut_lineage(_in_several(doubled).groupBy("_id").agg(F.array_distinct(F.collect_list("at")).alias("_places")), "places")
+        F.struct((F.col("_at") - (half - short)).alias("_at"), F.col("_ending").alias("h")),
+        F.struct(F.col("_at"), F.col("_starting").alias("h")))).alias("w")).select(
+            "_id", "w._at", F.col("w.h").alias("_hash")).where("_hash IS NOT NULL")
+    places = cut_lineage(_in_several(doubled).groupBy("_id").agg(F.array_distinct(F.collect_list("_at")).alias("_places")), "places")
     full = cut_lineage(texts.join(bounded_broadcast(places), "_id").select("_id", "_text", "_places", F.crc32("_text").alias("_sum"))
                        .mapInArrow(_full_windows(window, half), "_id long, _at long, _hash long"), "windows")
     later = (_in_several(full).where("_first < _id").groupBy("_id", F.shiftright("_at", 32).alias("_sum"))
