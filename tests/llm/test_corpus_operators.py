@@ -400,6 +400,19 @@ def test_vector_copies(spark, monkeypatch, per_cell, block):
     assert vector_copies(table.limit(0)).count() == 0
 
 
+def test_each_vector_of_a_common_label_is_sent_once(spark, monkeypatch):
+    def times_sent(threshold):  # counts each vector's comparisons in place of its links
+        def run(table):
+            import pyarrow as pa
+            return pa.table({"_id": table["_id"], "_links": pa.array([1] * len(table), pa.int64()), "_to": table["_id"]})
+        return run
+
+    monkeypatch.setattr(vector_copies_module, "_join_blocks", times_sent)
+    spread = np.random.default_rng(5).normal(size=(6000, 16)).tolist()
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(spread)], "vec_id long, embedding array<float>, label int")
+    assert {r.n_links for r in vector_copies(table).select("n_links").distinct().collect()} == {1}
+
+
 def test_kept_text_digest_is_of_utf8(docs):
     from pyspark.sql import functions as F
 

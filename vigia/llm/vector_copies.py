@@ -4,12 +4,16 @@
 2. Each unit vector belongs to the cell of its nearest pivot; a label uses as many pivots as its
    number of vectors asks for. Two vectors within distance r can only be in different cells if
    each is at most 2 r further from the other's pivot than from its own (triangle inequality),
-   and at most r from the plane halfway between the pivots. Such vectors also visit the other's
-   cell.
-3. Every cell is joined on its own. A cell with many vectors is cut into blocks, and each pair
-   of blocks is one task, so no task grows with the cell.
-4. A task returns a row per vector, not per pair: how many vectors it links to, and the
-   smallest one it reaches within the task.
+   and at most r from the plane halfway between the pivots.
+3. A cell with many vectors is cut into blocks. Each pair of blocks is compared on its own, and
+   gets only those vectors of either that may link into the other's cell. So no comparison grows
+   with the cell.
+4. A comparison returns a row per vector, not per pair: how many vectors it links to, and the
+   smallest one it reaches within the two blocks.
+
+Vectors spread evenly in many dimensions may link into nearly every cell, and are then sent to
+every block of their label. So blocks are as large as a task's memory allows, not small: a label
+of one block sends each vector once.
 """
 
 from __future__ import annotations
@@ -21,14 +25,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigia.llm import words
 from vigia.operators.graph import components
 from vigia.session import bounded_broadcast, cut_lineage
 
-PER_CELL = 2000
-MAX_PIVOTS = 256  # of 64 numbers each, these are sent along with the tasks
-BLOCK = 1500
+# Vectors of up to 64 numbers; of longer ones as many fewer.
+PER_CELL = 80_000
+BLOCK = 80_000
+MAX_PIVOTS = 256  # these are sent along with the tasks
+_TILE = 2000  # vectors multiplied with as many others at a time
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -39,7 +46,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _cells(pivots: dict[int, np.ndarray], radius: float):
-    """Assigns each vector to its nearest pivot's cell, and to the cells before it that it may link into."""
+    """Finds each vector's nearest pivot, its home, and the cells that it may link into, home included."""
     apart = {size: np.sqrt(np.maximum(2 - 2 * p @ p.T, 0)) for size, p in pivots.items()}
 
     @words.frugal
@@ -53,14 +60,13 @@ def _cells(pivots: dict[int, np.ndarray], radius: float):
                 far[np.arange(len(p)) >= part.column(4).to_numpy()[:, None]] = np.inf
                 home = far.argmin(axis=1)
                 near = far[np.arange(len(home)), home][:, None]
-                visits = (far <= near + 2 * radius + 1e-9) & (np.arange(len(p)) < home[:, None])
+                visits = far <= near + 2 * radius + 1e-9
                 visits &= far ** 2 - near ** 2 <= 2 * radius * apart[int(size)][home] + 1e-9
                 visits[np.arange(len(home)), home] = True
-                row, cell = np.nonzero(visits)
-                out = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [*out.columns[:4], pa.array(cell.astype(np.int32)), pa.array(cell == home[row])],
-                    [*out.schema.names[:4], "_cell", "_home"])
+                ends = np.append(0, visits.sum(axis=1).cumsum()).astype(np.int32)
+                cells = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(visits)[1].astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*part.columns[:4], pa.array(home.astype(np.int32)), cells],
+                                                 [*part.schema.names[:4], "_home", "_cells"])
     return run
 
 
@@ -81,24 +87,23 @@ def _join_blocks(threshold: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("_id")
         ids, copies = table["_id"].to_numpy(), table["_copies"].to_numpy()
-        home, block = table["_home"].to_numpy(zero_copy_only=False), table["_block"].to_numpy()
-        first, second = table["_b1"][0].as_py(), table["_b2"][0].as_py()
+        block, first, second = table["_block"].to_numpy(), table["_b1"][0].as_py(), table["_b2"][0].as_py()
         x = _matrix(table["_vector"].combine_chunks())
         left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
-        links, ends = np.zeros(len(ids), np.int64), []
-        for part in np.array_split(left, -(-len(left) // 500) or 1):
-            a, b = np.nonzero(x[part] @ x[right].T >= threshold)
-            a, b = part[a], right[b]
-            # Two visitors meet at home elsewhere; within one block each pair shows twice.
-            use = (home[a] | home[b]) & ((a < b) | (first != second))
-            a, b = a[use], b[use]
-            links += np.bincount(a, copies[b], len(ids)).astype(np.int64)
-            links += np.bincount(b, copies[a], len(ids)).astype(np.int64)
-            if len(a):  # keep a forest of the links, not the links
-                label = _reach(a, b, len(ids))
-                tied = np.flatnonzero(label != np.arange(len(ids)))
-                ends.append((tied, label[tied]))
-        label = _reach(*map(np.concatenate, zip(*ends)), len(ids)) if ends else np.arange(len(ids))
+        links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for i in range(0, len(left), _TILE):
+            rows = left[i: i + _TILE]
+            for j in range(i if first == second else 0, len(right), _TILE):
+                others = right[j: j + _TILE]
+                a, b = np.nonzero(x[rows] @ x[others].T >= threshold)
+                a, b = rows[a], others[b]
+                if first == second:  # each pair shows twice, and each vector with itself
+                    a, b = a[a < b], b[a < b]
+                if len(a):
+                    links += np.bincount(a, copies[b], len(ids)).astype(np.int64)
+                    links += np.bincount(b, copies[a], len(ids)).astype(np.int64)
+                    tied = np.flatnonzero(label != np.arange(len(ids)))  # a forest of the links so far, not the links
+                    label = _reach(np.append(a, tied), np.append(b, label[tied]), len(ids))
         some = links > 0
         return pa.table({"_id": ids[some], "_links": links[some], "_to": ids[label[some]]})
     return run
@@ -113,10 +118,10 @@ def vector_copies(vectors: DataFrame, threshold: float = 0.93, id_col: str = "ve
     smallest id). Rows with a NULL id or label, and vectors that are NULL, empty, zero or hold
     NULL or non-finite numbers, link with nothing. So do vectors of different dimensions.
     """
-    spark = vectors.sparkSession
+    number = "float" if isinstance(vectors.schema[vector_col].dataType.elementType, T.FloatType) else "double"
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     rows = vectors.select(F.col(id_col).cast("long").alias("_id"), F.col(label_col).alias("_label"),
-                          F.col(vector_col).cast("array<double>").alias("_vector"))
+                          F.col(vector_col).cast(f"array<{number}>").alias("_vector"))
     usable = (F.col("_id").isNotNull() & F.col("_label").isNotNull() & F.col("_vector").isNotNull()
               & F.forall("_vector", finite) & F.exists("_vector", lambda x: x != 0))
     marked = rows.withColumn("_mark1", F.when(usable, F.xxhash64("_vector"))).withColumn(
@@ -130,7 +135,7 @@ def vector_copies(vectors: DataFrame, threshold: float = 0.93, id_col: str = "ve
     pivots = {}
     for size, n in sizes.items():
         drawn = (classes.where(F.size("_vector") == size).orderBy(F.xxhash64(F.lit("pivot"), "_rep"))
-                 .limit(min(MAX_PIVOTS, -(-n // PER_CELL))).select("_vector").toArrow())
+                 .limit(min(MAX_PIVOTS, -(-n * max(size, 64) // (64 * PER_CELL)))).select("_vector").toArrow())
         pivots[size] = _matrix(drawn["_vector"].combine_chunks())
     if not pivots:
         return marked.select(F.col("_id").alias(id_col), F.lit(0).cast("long").alias("n_links"),
@@ -138,20 +143,25 @@ def vector_copies(vectors: DataFrame, threshold: float = 0.93, id_col: str = "ve
 
     kind = dict(classes.dtypes)["_label"]
     sized = classes.withColumn("_size", F.size("_vector"))
-    pivots_used = sized.groupBy("_label", "_size").agg(
-        F.least(F.lit(MAX_PIVOTS), F.ceil(F.count(F.lit(1)) / PER_CELL)).cast("int").alias("_pivots"))
+    share = lambda limit: F.ceil(F.count(F.lit(1)) * F.greatest(F.col("_size"), F.lit(64)) / (64 * limit)).cast("int")
+    pivots_used = sized.groupBy("_label", "_size").agg(F.least(F.lit(MAX_PIVOTS), share(PER_CELL)).alias("_pivots"))
     placed = cut_lineage(sized.join(bounded_broadcast(pivots_used), ["_label", "_size"]).select(
         F.col("_rep").alias("_id"), "_label", "_copies", "_vector", "_pivots").mapInArrow(
         _cells(pivots, math.sqrt(max(0.0, 2 - 2 * threshold))),
-        f"_id long, _label {kind}, _copies long, _vector array<double>, _cell int, _home boolean")
+        f"_id long, _label {kind}, _copies long, _vector array<{number}>, _home int, _cells array<int>")
         .withColumn("_size", F.size("_vector")), "cells")
-    cell = ["_label", "_size", "_cell"]
-    blocks = placed.groupBy(cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks"))
-    spread = (placed.join(bounded_broadcast(blocks), cell)
-              .withColumn("_block", F.pmod(F.xxhash64("_id"), F.col("_blocks")).cast("int"))
-              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-              .withColumn("_b1", F.least("_block", "_other")).withColumn("_b2", F.greatest("_block", "_other")))
-    found = cut_lineage(spread.groupBy(*cell, "_b1", "_b2").applyInArrow(
+    group = ["_label", "_size"]
+    blocks = bounded_broadcast(placed.groupBy(*group, "_home").agg(share(BLOCK).alias("_blocks")))
+    name = lambda cell, block: F.shiftleft(F.col(cell).cast("long"), 32) + block
+    spread = (placed.join(blocks, [*group, "_home"])
+              .withColumn("_block", name("_home", F.pmod(F.xxhash64("_id"), F.col("_blocks"))))
+              .select(*group, "_id", "_copies", "_vector", "_block", F.explode("_cells").alias("_cell"))
+              .join(blocks.withColumnsRenamed({"_home": "_cell", "_blocks": "_others"}), [*group, "_cell"])
+              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_others") - 1)))
+              .withColumn("_other", name("_cell", F.col("_other")))
+              .select(*group, "_id", "_copies", "_vector", "_block",
+                      F.least("_block", "_other").alias("_b1"), F.greatest("_block", "_other").alias("_b2")))
+    found = cut_lineage(spread.groupBy(*group, "_b1", "_b2").applyInArrow(
         _join_blocks(threshold), "_id long, _links long, _to long"), "links")
     linked = components(found, "_id", "_to")
     counts = found.groupBy("_id").agg(F.sum("_links").alias("_links"))
