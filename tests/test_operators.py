@@ -14,7 +14,7 @@ from vigia.functions.text import composite_key, fold_name, normalize_id, prefix_
 from vigia.operators import aggregate as agg
 from vigia.operators import joins, prepare, sets
 from vigia.operators.reconcile import compare_keys, reconcile, whole_row_diff
-from vigia.operators.windows import first_per_key, global_tile, later_rows, multi_row_formula, numbered_copies, running_total
+from vigia.operators.windows import first_per_key, global_tile, later_rows, multi_row_formula, numbered_copies, running_total, shared_keys
 
 
 @pytest.fixture(scope="module")
@@ -130,6 +130,23 @@ def test_aggregates(spark, people):
     assert bag(long.collect()) == bag([(1, "name", "Ana"), (1, "score", "10.0")])
 
 
+def test_rows_alone_with_their_key_drop_out(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), (None, 4), ("", 5)], "k string, i int")
+    assert sorted(r.i for r in shared_keys(rows, ["k"]).collect()) == [1, 1, 3, 4]
+    assert shared_keys(rows, ["k", "i"]).collect() == [("a", 1), ("a", 1)]
+
+
+def test_repeats_within_days_goes_on_with_repeated_lookups_only(spark, small_dir, monkeypatch):
+    from vigia.jobs import audit
+
+    stored, store = [], audit.cut_lineage
+    monkeypatch.setattr(audit, "cut_lineage", lambda df, name: stored.append(store(df, name)) or stored[-1])
+    audit.repeats_within_days(spark, small_dir)
+    key = [F.coalesce(c, F.lit("")) for c in ("actor", "actor_name", "subject_name", "subject_id")]
+    per_key = stored[0].groupBy(*key).count()
+    assert per_key.count() > 0 and per_key.where("count = 1").count() == 0
+
+
 def test_window_operators(spark, people):
     firsts = first_per_key(people, ["uf"], ["id"])
     rest = later_rows(people, ["uf"], ["id"])

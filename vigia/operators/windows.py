@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigia.functions.cols import as_col
+from vigia.functions.cols import ColumnOrName, as_col
 from vigia.session import cut_lineage
 
 COPIES_PER_BLOCK = 10_000
@@ -53,17 +53,29 @@ def repeat_rows(df: DataFrame, times: str, name: str = "_nth") -> DataFrame:
         name, F.explode(F.sequence("_block", end))).drop("_block")
 
 
+def shared_keys(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows whose key another row has too; NULL equals NULL.
+
+    Only a hash of each key is counted. Different keys of equal hash may let a few single rows
+    through, so this narrows the input of steps that look at repeated keys; it does not replace them.
+    """
+    marked = df.withColumn("_mark", F.xxhash64(*[as_col(k) for k in keys]))
+    shared = marked.groupBy("_mark").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_mark")
+    return marked.join(shared, "_mark", "left_semi").select(*[as_col(c) for c in df.columns])
+
+
 def later_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Second and later rows per key in ``order_by`` order, each with its multiplicity.
 
-    Exact copies are first collapsed into one row with a count (map-side
-    combine), the first row per key is found by aggregation, and every row
-    except one instance of that first row is returned.
+    Rows alone with their key drop out first. Exact copies are then collapsed into one
+    row with a count (map-side combine), the first row per key is found by aggregation,
+    and every row except one instance of that first row is returned.
     """
     cols = df.columns
     rest = _others(df, list(keys) + list(order_by))
-    counted = df.groupBy(*[as_col(c) for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
-    packed = F.struct(*[as_col(c) for c in list(order_by) + rest])
+    counted = shared_keys(df, keys).groupBy(*[as_col(c) for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
+    # With the count in it, both uses of the collapsed rows read the same columns and share one shuffle.
+    packed = F.struct(*[as_col(c) for c in list(order_by) + rest], "_n")
     firsts = counted.groupBy(*[as_col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(
         F.min(packed).alias("_first")
     )
