@@ -341,6 +341,21 @@ def test_batch_macro_runs_any_transform_per_parameter_row(spark):
     assert sorted(map(tuple, found.collect())) == [("a", 1), ("b", 14), ("c", None), ("d", None), ("e", 16), ("f", None)]
 
 
+def test_batch_macro_stores_a_row_of_many_windows_once(spark, monkeypatch):
+    import datetime as dt
+
+    from vigia.operators import macros
+
+    stored, store = [], macros.cut_lineage
+    monkeypatch.setattr(macros, "cut_lineage", lambda df, name: stored.append(store(df, name)) or stored[-1])
+    rows = spark.createDataFrame([(i, dt.date(2024, 1, i)) for i in range(1, 11)], "i int, d date")
+    control = spark.createDataFrame([(k, dt.date(2024, 1, 2), dt.date(2024, 1, 9 - k)) for k in range(5)],
+                                    "param_id int, start_date date, end_date date")
+    found = macros.batch_macro(rows, control, lambda part, p: part.agg(F.count("i").alias("n")), "d")
+    assert sorted(map(tuple, found.collect())) == [(k, 8 - k) for k in range(5)]
+    assert [sorted(r.i for r in s.collect()) for s in stored] == [list(range(2, 10))]
+
+
 def test_only_unequal_parts_are_compared_row_by_row(spark):
     from collections import Counter
 

@@ -1,8 +1,8 @@
 """Batch macro: run one transform per row of a parameter table and stack the results.
 
 The transform is any function from a DataFrame to a DataFrame. Each run gets only the data rows in its
-own date window. All windows are matched in one pass: a window covers a few date buckets, so data
-and parameters meet in an equi-join on the bucket, and each run reads its own part of the result.
+own date window. The data is computed and stored once, however many windows hold a row, and each run
+reads its own window from there: only the columns it uses, and no file parts of other dates.
 """
 
 from __future__ import annotations
@@ -11,48 +11,35 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vigia.functions.cols import as_col
-from vigia.session import bounded_broadcast, cut_lineage, work_path
+from vigia.session import cut_lineage
 
-BUCKET_DAYS = 32
 _PER_PLAN = 50  # runs stacked in one plan before their rows are stored
 
 
-def window_slices(data: DataFrame, control: DataFrame, date_col: str, key: str = "param_id", start: str = "start_date",
-                  end: str = "end_date") -> DataFrame:
-    """Each data row once per parameter row whose window holds its date, under ``key`` (inclusive ends)."""
-    bucket = lambda day: F.floor(F.unix_date(day) / BUCKET_DAYS)
-    windows = bounded_broadcast(control.where(F.col(start) <= F.col(end)).select(
-        F.col(key).alias("_key"), F.col(start).alias("_start"), F.col(end).alias("_end"),
-        F.explode(F.sequence(bucket(F.col(start)), bucket(F.col(end)))).alias("_bucket")))
-    held = data.withColumn("_bucket", bucket(as_col(date_col))).join(windows, "_bucket")
-    return held.where(as_col(date_col).between(F.col("_start"), F.col("_end"))).select(F.col("_key").alias(key), *data.columns)
-
-
 def batch_macro(data: DataFrame, control: DataFrame, transform: Callable[[DataFrame, Row], DataFrame], date_col: str,
                 key: str = "param_id", start: str = "start_date", end: str = "end_date") -> DataFrame:
     """Applies ``transform(rows of the window, parameter row)`` per row of ``control``, stacked under ``key``.
 
     A window that is empty or holds no row still has its run, on no rows. Parameter rows with equal
-    keys have a run each. The data is read once for all windows; a row is stored once for each window
-    that holds it. ``control`` is a table that people keep: its rows are read on the driver, as each
-    gives a plan of its own.
+    keys have a run each. Each row from the first window's start to the last one's end is stored once,
+    as it comes: sorting rows by window would spill a large log to disk. ``control`` is a table that
+    people keep: its rows are read on the driver, as each gives a plan of its own.
     """
-    spark, params = data.sparkSession, control.orderBy(key).collect()
+    params = control.orderBy(key).collect()
     if not params:
         raise ValueError("no parameter row, so no run to take the result's columns from")
-    kind = {f.name: f.dataType.simpleString() for f in control.schema.fields}
-    windows = spark.createDataFrame([(i, p[start], p[end]) for i, p in enumerate(params, 1)],
-                                    f"_run int, start_date {kind[start]}, end_date {kind[end]}")
-    path = work_path(spark, "windows")
-    window_slices(data, windows, date_col, "_run").write.partitionBy("_run").parquet(path)
-    stored = spark.read.schema(T.StructType([*data.schema.fields, T.StructField("_run", T.IntegerType())])).parquet(path)
+    day = lambda p, side: F.lit(p[side]).cast(control.schema[side].dataType)
+    held = lambda p: as_col(date_col).between(day(p, start), day(p, end))
+    real = [p for p in params if p[start] is not None and p[end] is not None and p[start] <= p[end]]
+    span = (as_col(date_col).between(day(min(real, key=lambda p: p[start]), start), day(max(real, key=lambda p: p[end]), end))
+            if real else F.lit(False))
+    stored = cut_lineage(data.where(span), "windows")
 
     done, part = [], None
     for number, row in enumerate(params, 1):
-        out = transform(stored.where(F.col("_run") == number).drop("_run"), row)
+        out = transform(stored.where(held(row)), row)
         out = out.select(F.lit(row[key]).cast(control.schema[key].dataType).alias(key), *out.columns)
         part = out if part is None else part.unionByName(out)
         if number % _PER_PLAN == 0 and number < len(params):
